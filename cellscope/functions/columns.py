@@ -78,3 +78,34 @@ def thermistor_celsius(adc) -> Column:
 def seconds_between(later, earlier) -> Column:
     """Difference of two timestamps in seconds, to the microsecond."""
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(1e6)
+
+
+def fixed_text(value, places: int) -> Column:
+    """``value`` as text with exactly ``places`` decimals, correctly rounded.
+
+    The rounding follows the double's exact binary value, with exact ties away
+    from zero, so 1.005 (stored just below 1.005) gives ``1.00`` and 0.125
+    gives ``0.13``.  The shortest round-trip decimal of the double decides
+    every case except an apparent tie; there, an error-free product
+    (Veltkamp splitting) tells on which side of the tie the double lies.
+    NULL and non-finite values give NULL.
+    """
+    v = col(value)
+    scale = 10 ** places
+    dec = v.cast("string").try_cast("decimal(38,18)")
+    scaled = dec * F.lit(scale)
+    frac = scaled - F.floor(scaled)
+    tie = frac == F.lit(0.5).cast("decimal(38,18)")
+    # Sign of (v * 2 * scale - (2k + 1)) computed without rounding error.
+    m = float(2 * scale)
+    t = v * F.lit(m)
+    odd = (dec * F.lit(2 * scale)).cast("double")
+    c = v * F.lit(134217729.0)
+    hi = c - (c - v)
+    lo = v - hi
+    err = (t - odd) + ((hi * F.lit(m) - t) + lo * F.lit(m))
+    half = F.lit(0.5 / scale).cast("decimal(38,18)")
+    away = F.when(dec >= 0, half).otherwise(-half)
+    at_tie = F.when(err > 0, dec + half).when(err < 0, dec - half).otherwise(dec + away)
+    rounded = F.when(tie, at_tie).otherwise(F.round(dec, places))
+    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), rounded.cast(f"decimal(38,{places})").cast("string"))

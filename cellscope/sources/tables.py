@@ -13,7 +13,21 @@ from pyspark.sql import functions as F
 from cellscope import schema as S
 
 
+# Session settings every job relies on: times are read, bucketed and printed in
+# UTC, and a JSON key written twice keeps its last value.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    for key, value in JOB_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def _read(spark: SparkSession, base: str, name: str, declared) -> DataFrame:
+    apply_job_settings(spark)
     return spark.read.schema(declared).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
