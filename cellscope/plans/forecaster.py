@@ -180,7 +180,7 @@ def imputed_features(spark: SparkSession, base: str, as_of=AS_OF, days: int = DA
 
 # --- models ---------------------------------------------------------------------------------
 
-def fit_models(training: DataFrame, *, model_dir: str | None = None, **params):
+def fit_models(training: DataFrame, *, model_dir: str | None = None, regimes=tuple(M.REGIMES), **params):
     """Fit both regime models on the split, imputed training rows.
 
     Returns ``(models, split)``: a dict regime -> fitted pipeline (absent when
@@ -189,7 +189,7 @@ def fit_models(training: DataFrame, *, model_dir: str | None = None, **params):
     imputed, means = imputed_training(training)
     split = M.holdout_split(imputed).persist()
     models = {}
-    for name in M.REGIMES:
+    for name in regimes:
         model = M.fit_regime(split, name, **params)
         if model is not None:
             models[name] = model
@@ -200,7 +200,9 @@ def fit_models(training: DataFrame, *, model_dir: str | None = None, **params):
 
 def _holdout_scores(spark: SparkSession, base: str, name: str, as_of, days, max_iter) -> DataFrame:
     training = training_sets(spark, base, as_of, days)
-    models, split, _ = fit_models(training, model_dir=job_dir(spark, f"{name}_model"), max_iter=max_iter)
+    models, split, _ = fit_models(
+        training, model_dir=job_dir(spark, f"{name}_model"), regimes=(name,), max_iter=max_iter
+    )
     if name not in models:
         return spark.createDataFrame([], "device_id bigint, seq bigint, label double, prediction double")
     holdout = split.filter((F.col("regime") == name) & F.col("is_test"))
