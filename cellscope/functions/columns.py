@@ -80,22 +80,14 @@ def seconds_between(later, earlier) -> Column:
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(1e6)
 
 
-def fixed_text(value, places: int) -> Column:
-    """``value`` as text with exactly ``places`` decimals, correctly rounded.
+def _decimal_of_shortest(v: Column) -> Column:
+    return v.cast("string").try_cast("decimal(38,18)")
 
-    The rounding follows the double's exact binary value, with exact ties away
-    from zero, so 1.005 (stored just below 1.005) gives ``1.00`` and 0.125
-    gives ``0.13``.  The shortest round-trip decimal of the double decides
-    every case except an apparent tie; there, an error-free product
-    (Veltkamp splitting) tells on which side of the tie the double lies.
-    NULL and non-finite values give NULL.
-    """
-    v = col(value)
+
+def _fixed_from(v: Column, dec: Column, places: int) -> Column:
     scale = 10 ** places
-    dec = v.cast("string").try_cast("decimal(38,18)")
     scaled = dec * F.lit(scale)
-    frac = scaled - F.floor(scaled)
-    tie = frac == F.lit(0.5).cast("decimal(38,18)")
+    tie = (scaled - F.floor(scaled)) == F.lit(0.5).cast("decimal(38,18)")
     # Sign of (v * 2 * scale - (2k + 1)) computed without rounding error.
     m = float(2 * scale)
     t = v * F.lit(m)
@@ -108,4 +100,31 @@ def fixed_text(value, places: int) -> Column:
     away = F.when(dec >= 0, half).otherwise(-half)
     at_tie = F.when(err > 0, dec + half).when(err < 0, dec - half).otherwise(dec + away)
     rounded = F.when(tie, at_tie).otherwise(F.round(dec, places))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), rounded.cast(f"decimal(38,{places})").cast("string"))
+    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    return F.when(finite, rounded.cast(f"decimal(38,{places})").cast("string"))
+
+
+def fixed_text(value, places: int) -> Column:
+    """``value`` as text with exactly ``places`` decimals, correctly rounded.
+
+    The rounding follows the double's exact binary value, with exact ties away
+    from zero, so 1.005 (stored just below 1.005) gives ``1.00`` and 0.125
+    gives ``0.13``.  The shortest round-trip decimal of the double decides
+    every case except an apparent tie; there, an error-free product
+    (Veltkamp splitting) tells on which side of the tie the double lies.
+    NULL and non-finite values give NULL.
+    """
+    v = col(value)
+    return _fixed_from(v, _decimal_of_shortest(v), places)
+
+
+def with_fixed_text(df, specs: dict):
+    """Add ``{out: (column, places)}`` texts as ``fixed_text`` does, in two projections.
+
+    The decimal of each value is computed once in its own projection, which
+    keeps the generated code small when several values are formatted.
+    """
+    staged = df.withColumns({f"_dec_{out}": _decimal_of_shortest(col(c)) for out, (c, _) in specs.items()})
+    return staged.withColumns(
+        {out: _fixed_from(col(c), F.col(f"_dec_{out}"), places) for out, (c, places) in specs.items()}
+    ).drop(*[f"_dec_{out}" for out in specs])

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.operators.charging import charging_flag
+from cellscope.operators.sequence import reuse
 from cellscope.schema import INGESTED
 
 MISSING_BODY = "Missing body"
@@ -39,83 +40,99 @@ NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 MAX_EPOCH_MS = 8.64e15
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{name}', 'variant')")
+def _bound(value: Column, fn) -> Column:
+    """Evaluate ``value`` once per row and apply ``fn`` to it.
+
+    A one-element ``transform`` binds the value to a lambda variable, so an
+    expensive expression (parsing a JSON body) is computed once however often
+    ``fn`` refers to it, and however the optimizer moves the result around.
+    """
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
+def _get(v: Column, path: str, kind: str) -> Column:
+    return F.call_function("try_variant_get", v, F.lit(path), F.lit(kind))
+
+
+def _kind(v: Column) -> Column:
+    return F.call_function("schema_of_variant", v)
 
 
 def parse_number(value: Column) -> Column:
     """A JSON number as is; text by its leading decimal number; anything else NULL."""
-    kind = F.call_function("schema_of_variant", value)
-    text = F.call_function("try_variant_get", value, F.lit("$"), F.lit("string"))
-    as_text = F.regexp_extract(text, LEADING_NUMBER, 1).try_cast("double")
+    def rule(v):
+        kind = _kind(v)
+        as_text = F.regexp_extract(_get(v, "$", "string"), LEADING_NUMBER, 1).try_cast("double")
+        return F.when(kind.rlike(NUMERIC_TYPE), _get(v, "$", "double")).when(kind == "STRING", as_text)
+
+    return _bound(value, rule)
+
+
+def _falsy(v: Column) -> Column:
+    """JavaScript falsiness of a JSON value: absent, null, false, 0 or empty text."""
+    kind = _kind(v)
     return (
-        F.when(kind.rlike(NUMERIC_TYPE), F.call_function("try_variant_get", value, F.lit("$"), F.lit("double")))
-        .when(kind == "STRING", as_text)
+        v.isNull()
+        | (kind == "VOID")
+        | ((kind == "BOOLEAN") & (_get(v, "$", "string") == "false"))
+        | (kind.rlike(NUMERIC_TYPE) & (_get(v, "$", "double") == 0))
+        | ((kind == "STRING") & (_get(v, "$", "string") == ""))
     )
 
 
+def _timestamp(v: Column) -> Column:
+    """ISO-8601 text (no offset means UTC) or epoch milliseconds; NULL otherwise."""
+    kind = _kind(v)
+    text = _get(v, "$", "string")
+    millis = _get(v, "$", "double")
+    from_text = F.when(text.rlike(ISO_8601), F.trim(text).try_cast("timestamp"))
+    from_millis = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(millis.cast("long")))
+    return F.when(kind == "STRING", from_text).when(kind.rlike(NUMERIC_TYPE), from_millis)
+
+
+def _parse_object(v: Column, body: Column) -> Column:
+    """All parsed fields of one body, with the reject reason, as one struct."""
+    ts_v = _get(v, "$.timestamp", "variant")
+    temp_v = _get(v, "$.temperature", "variant")
+
+    def with_ts(ts_fields):
+        reason = (
+            F.when(body.isNull(), F.lit(MISSING_BODY))
+            .when(v.isNull(), F.lit(MALFORMED))
+            .when(
+                ts_fields["falsy"] | _get(v, "$.voltage", "variant").isNull() | _get(v, "$.soc", "variant").isNull(),
+                F.lit(MISSING_FIELDS),
+            )
+            .when(ts_fields["ts"].isNull(), F.lit(INVALID_TS))
+        )
+        return F.struct(
+            reason.alias("reject_reason"),
+            ts_fields["ts"].alias("ts"),
+            parse_number(_get(v, "$.voltage", "variant")).alias("voltage"),
+            parse_number(_get(v, "$.soc", "variant")).alias("soc"),
+            _bound(temp_v, lambda t: F.when(~_falsy(t), parse_number(t))).alias("temperature"),
+            parse_number(_get(v, "$.current", "variant")).alias("current_ma"),
+        )
+
+    ts_fields = _bound(ts_v, lambda t: F.struct(_falsy(t).alias("falsy"), _timestamp(t).alias("ts")))
+    return _bound(ts_fields, with_ts)
+
+
 def parse_payloads(df: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (NULL when accepted) and the normalised columns."""
     body = F.col("body")
     shaped = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
-    parsed = df.withColumn("_v", F.when(shaped, F.call_function("try_parse_json", body)))
-    ts_v = _field("timestamp")
-    cols = {
-        "_ts_v": ts_v,
-        "_ts_kind": F.call_function("schema_of_variant", ts_v),
-        "_volt_v": _field("voltage"),
-        "_soc_v": _field("soc"),
-        "_temp_v": _field("temperature"),
-        "_cur_v": _field("current"),
-    }
-    parsed = parsed.withColumns(cols)
-    kind = F.col("_ts_kind")
-    ts_text = F.call_function("try_variant_get", F.col("_ts_v"), F.lit("$"), F.lit("string"))
-    ts_num = F.call_function("try_variant_get", F.col("_ts_v"), F.lit("$"), F.lit("double"))
-    ts_bool = F.call_function("try_variant_get", F.col("_ts_v"), F.lit("$"), F.lit("boolean"))
-    falsy_ts = (
-        F.col("_ts_v").isNull()
-        | (kind == "VOID")
-        | ((kind == "STRING") & (ts_text == ""))
-        | (kind.rlike(NUMERIC_TYPE) & (ts_num == 0))
-        | ((kind == "BOOLEAN") & ~ts_bool)
-    )
-    from_text = F.when(ts_text.rlike(ISO_8601), F.trim(ts_text).try_cast("timestamp"))
-    from_millis = F.when(
-        F.abs(ts_num) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(ts_num.cast("long"))
-    )
-    ts = F.when(kind == "STRING", from_text).when(kind.rlike(NUMERIC_TYPE), from_millis)
-    reason = (
-        F.when(body.isNull(), F.lit(MISSING_BODY))
-        .when(F.col("_v").isNull(), F.lit(MALFORMED))
-        .when(falsy_ts | F.col("_volt_v").isNull() | F.col("_soc_v").isNull(), F.lit(MISSING_FIELDS))
-        .when(ts.isNull(), F.lit(INVALID_TS))
-    )
-    temp_kind = F.call_function("schema_of_variant", F.col("_temp_v"))
-    temp_num = F.call_function("try_variant_get", F.col("_temp_v"), F.lit("$"), F.lit("double"))
-    temp_text = F.call_function("try_variant_get", F.col("_temp_v"), F.lit("$"), F.lit("string"))
-    temp_falsy = (
-        F.col("_temp_v").isNull()
-        | (temp_kind == "VOID")
-        | ((temp_kind == "BOOLEAN") & (temp_text == "false"))
-        | (temp_kind.rlike(NUMERIC_TYPE) & (temp_num == 0))
-        | ((temp_kind == "STRING") & (temp_text == ""))
-    )
-    return parsed.withColumns(
-        {
-            "reject_reason": reason,
-            "ts": ts,
-            "voltage": parse_number(F.col("_volt_v")),
-            "soc": parse_number(F.col("_soc_v")),
-            "temperature": F.when(~temp_falsy, parse_number(F.col("_temp_v"))),
-            "current_ma": parse_number(F.col("_cur_v")),
-        }
-    ).drop("_v", *cols)
+    parsed = _bound(F.when(shaped, F.call_function("try_parse_json", body)), lambda v: _parse_object(v, body))
+    fields = ["reject_reason", "ts", "voltage", "soc", "temperature", "current_ma"]
+    return df.withColumn("_parsed", parsed).withColumns({f: F.col(f"_parsed.{f}") for f in fields}).drop("_parsed")
 
 
 def split_payloads(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate and normalise: (accepted telemetry rows without the flag, rejected rows)."""
     parsed = parse_payloads(df)
+    if not parsed.isStreaming:
+        # Both outputs read one parse; otherwise each filter would re-parse every body.
+        parsed = reuse(parsed)
     accepted = parsed.filter(F.col("reject_reason").isNull()).select(
         "device_id", "seq", "ts", "voltage", "soc", "temperature", "current_ma"
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.columns import fixed_text
+from cellscope.functions.columns import with_fixed_text
 from cellscope.operators.sequence import DEVICE, ordered_scan, seq_chunk, time_chunk
 
 
@@ -59,18 +59,19 @@ def status_level(df: DataFrame, low: float = 20.0) -> DataFrame:
     return df.withColumn("level", level).withColumn("low_battery", F.col("level") < F.lit(low))
 
 
-def _shown(c: str, places: int):
+def _shown(c: str, text: str):
     v = F.col(c)
-    return F.when(v.isNotNull() & (v != 0), fixed_text(v, places)).otherwise(F.lit("N/A"))
+    return F.when(v.isNotNull() & (v != 0), F.col(text)).otherwise(F.lit("N/A"))
 
 
 def status_panel(df: DataFrame, fill_width: float = 46.0) -> DataFrame:
     """Display texts (2 decimals for voltage and SoC, 1 for temperature, N/A for NULL or 0)."""
-    return df.select(
+    texts = with_fixed_text(df, {"_vt": ("voltage", 2), "_st": ("soc", 2), "_tt": ("temperature", 1)})
+    return texts.select(
         "device_id",
-        _shown("voltage", 2).alias("voltage_text"),
-        _shown("soc", 2).alias("soc_text"),
-        _shown("temperature", 1).alias("temperature_text"),
+        _shown("voltage", "_vt").alias("voltage_text"),
+        _shown("soc", "_st").alias("soc_text"),
+        _shown("temperature", "_tt").alias("temperature_text"),
         F.lit("N/A").alias("current_text"),
         "level",
         (F.col("level") / 100 * F.lit(fill_width)).alias("fill"),

@@ -105,9 +105,8 @@ def telemetry_round_trip(spark: SparkSession, base: str) -> DataFrame:
 def payload_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Replay stored readings through the wire format and ingest; which values survive unchanged."""
     stored = tables.battery_readings(spark, base)
-    uploads = stored.select(
-        "device_id", "seq", F.lit(None).cast("timestamp").alias("received_at"),
-        exports.payload_text(stored).alias("body"),
+    uploads = exports.with_payload(stored, "body").select(
+        "device_id", "seq", F.lit(None).cast("timestamp").alias("received_at"), "body",
         F.col("ts").alias("_ts0"), F.col("voltage").alias("_v0"), F.col("soc").alias("_s0"),
         F.col("temperature").alias("_t0"),
     )

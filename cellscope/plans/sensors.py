@@ -82,9 +82,8 @@ def temperature_excursion_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_and_ingest(conditioned_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Encode conditioned rows in the wire format and ingest them under their own key."""
-    uploads = conditioned_rows.select(
-        "device_id", "seq", F.lit(None).cast("timestamp").alias("received_at"),
-        exports.payload_text(conditioned_rows).alias("body"),
+    uploads = exports.with_payload(conditioned_rows, "body").select(
+        "device_id", "seq", F.lit(None).cast("timestamp").alias("received_at"), "body"
     )
     return I.ingest(uploads)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.functions.columns import fixed_text
+from cellscope.functions.columns import with_fixed_text
 
 RECORD_KEYS = [
     "device_id", "seq", "timestamp", "voltage", "soc", "temperature", "current_ma", "charging_current",
@@ -20,25 +20,27 @@ RECORD_KEYS = [
 ]
 
 
-def _num(c: str, places: int) -> Column:
-    return F.coalesce(fixed_text(c, places), F.lit("null"))
+def _num(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit("null"))
 
 
-def payload_text(df: DataFrame) -> Column:
-    """The device message for a reading, exactly as the firmware prints it."""
+def with_payload(df: DataFrame, name: str = "payload") -> DataFrame:
+    """Add the device message for each reading, exactly as the firmware prints it."""
+    texts = with_fixed_text(df, {"_vt": ("voltage", 2), "_st": ("soc", 2), "_tt": ("temperature", 1)})
     ts = F.when(F.col("ts").isNotNull(), F.concat(F.lit('"'), F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit('"')))
-    return F.concat(
+    message = F.concat(
         F.lit('{"timestamp":'), F.coalesce(ts, F.lit("null")),
-        F.lit(',"voltage":'), _num("voltage", 2),
-        F.lit(',"soc":'), _num("soc", 2),
-        F.lit(',"temperature":'), _num("temperature", 1),
+        F.lit(',"voltage":'), _num("_vt"),
+        F.lit(',"soc":'), _num("_st"),
+        F.lit(',"temperature":'), _num("_tt"),
         F.lit("}"),
     )
+    return texts.withColumn(name, message).drop("_vt", "_st", "_tt")
 
 
 def payloads(df: DataFrame) -> DataFrame:
     """``device_id, seq, payload``: one wire-format line per reading."""
-    return df.select("device_id", "seq", payload_text(df).alias("payload"))
+    return with_payload(df).select("device_id", "seq", "payload")
 
 
 def records(df: DataFrame, name: str = "record") -> DataFrame:

@@ -41,9 +41,24 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
     return battery_readings(spark, base).select(*S.READING_COLUMNS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the scan yields fewer splits.
+
+    CPU-heavy row work (parsing JSON bodies) then uses every core even when
+    the input is a few large files; a scan that already has enough splits is
+    left alone, so at scale this costs nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
+
+
 def landing_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """Raw uploads, one JSON text per request."""
-    return _read(spark, base, "landing_payloads", S.PAYLOADS)
+    """Raw uploads, one JSON text per request (spread over the cores for parsing)."""
+    return spread(_read(spark, base, "landing_payloads", S.PAYLOADS))
 
 
 def sensor_samples(spark: SparkSession, base: str) -> DataFrame:

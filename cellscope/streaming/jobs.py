@@ -125,9 +125,8 @@ def start_encode_ingest(
 ) -> StreamingQuery:
     """Second leg of the device-to-store path: encode conditioned rows, ingest and flag them."""
     rows = read_stream(spark, conditioned, S.CONDITIONED, max_files)
-    uploads = rows.select(
-        "device_id", "seq", F.lit(None).cast("timestamp").alias("received_at"),
-        exports.payload_text(rows).alias("body"),
+    uploads = exports.with_payload(rows, "body").select(
+        "device_id", "seq", F.lit(None).cast("timestamp").alias("received_at"), "body"
     )
     accepted = I.split_payloads(uploads)[0]
     stored = store.with_date(flag_stream(accepted))
