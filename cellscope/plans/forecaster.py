@@ -414,3 +414,31 @@ def score_training_rows(spark: SparkSession, base: str, as_of=AS_OF, days: int =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("device_id", "seq", "regime", "is_test", "label", "prediction")
+
+
+# --- reference SQL (DuckDB or any engine with window frames), used by the tests --------------
+
+RECENT_READINGS_SQL = """
+SELECT device_id, seq, ts, voltage, soc, temperature, current_ma FROM battery_readings
+WHERE ts >= TIMESTAMPTZ '2026-03-15 00:00:00+00:00' - INTERVAL 7 DAY
+"""
+
+_STEPS_SQL = """
+WITH lookback AS (
+  SELECT device_id, seq, ts, voltage, CASE WHEN soc > 100 THEN 100.0 ELSE soc END AS soc, temperature, current_ma
+  FROM battery_readings WHERE ts >= TIMESTAMPTZ '2026-03-15 00:00:00+00:00' - INTERVAL 7 DAY
+), steps AS (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w), 0) / 1e6 AS time_diff,
+         lag(soc) OVER w AS previous_soc, abs(soc - lag(soc) OVER w) AS soc_diff
+  FROM lookback WINDOW w AS (PARTITION BY device_id ORDER BY ts, seq)
+)
+"""
+
+SOC_JUMP_FILTER_SQL = _STEPS_SQL + """
+SELECT device_id, seq, ts, voltage, soc, temperature, current_ma, time_diff, soc_diff FROM steps
+WHERE soc_diff <= 0.05 OR soc_diff IS NULL
+"""
+
+JUMP_FILTER_REJECTS_SQL = _STEPS_SQL + """
+SELECT device_id, seq, ts, soc, previous_soc, soc_diff FROM steps WHERE soc_diff > 0.05
+"""

@@ -48,3 +48,15 @@ def forecast_legacy_store(spark: SparkSession, base: str, as_of=AS_OF, days: int
     metrics.write.mode("overwrite").parquet(f"{out}/model_metrics")
     result.write.mode("overwrite").parquet(f"{out}/forecast")
     return spark.read.parquet(f"{out}/forecast")
+
+
+# --- reference SQL (DuckDB), used by the tests ---------------------------------------------------
+
+CONFORM_LEGACY_SQL = """
+SELECT device_id, row_id AS seq,
+       CASE WHEN regexp_full_match(trim(timestamp),
+                 '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?')
+            THEN try_cast(trim(timestamp) AS TIMESTAMPTZ) END AS ts,
+       voltage, soc, temperature, current AS current_ma
+FROM legacy_readings
+"""

@@ -94,3 +94,31 @@ def sensor_to_telemetry(spark: SparkSession, base: str) -> DataFrame:
     stored, _ = encode_and_ingest(conditioned(spark, base))
     store.append(stored, path)
     return store.read(spark, path, INGESTED).drop(store.DATE)
+
+
+# --- reference SQL (DuckDB or any engine with window frames), used by the tests --------------
+
+SOC_FROM_VOLTAGE_SQL = """
+SELECT device_id, seq, voltage,
+       CASE WHEN voltage <= 3.0 THEN 0.0 WHEN voltage >= 4.2 THEN 100.0
+            ELSE (voltage - 3.0) / (4.2 - 3.0) * 100 END AS soc_estimate
+FROM sensor_samples
+"""
+
+SOC_REPAIR_SQL = """
+SELECT device_id, seq, voltage, raw_soc,
+       CASE WHEN NOT gauge_ok THEN 0.0
+            ELSE least(CASE WHEN raw_soc = 0 AND voltage > 3.0 THEN
+                             CASE WHEN voltage >= 4.2 THEN 100.0 ELSE (voltage - 3.0) / (4.2 - 3.0) * 100 END
+                            ELSE raw_soc END, 99.0) END AS soc,
+       gauge_ok AND raw_soc = 0 AND voltage > 3.0 AS repaired
+FROM sensor_samples
+"""
+
+TEMPERATURE_EXCURSION_SQL = """
+SELECT device_id, count(*) AS rows, count(*) FILTER (WHERE NOT (t BETWEEN 15 AND 35)) AS held_rows,
+       count(*) FILTER (WHERE NOT (t BETWEEN 15 AND 35)) / count(*) AS held_share,
+       min(t) AS min_temp_c, max(t) AS max_temp_c
+FROM (SELECT device_id, (temp_adc * 3.3 / 4095 - 0.5) * 100 AS t FROM sensor_samples)
+GROUP BY device_id
+"""

@@ -170,3 +170,57 @@ def append_if_newer(spark: SparkSession, base: str, loaded_at=LOADED_AT) -> Data
     readings = tables.readings(spark, base)
     held, _ = _snapshot(readings, loaded_at)
     return append_if_newer_rows(held, readings)
+
+
+# --- reference SQL (DuckDB or any engine with window frames), used by the tests --------------
+
+LATEST_READING_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts DESC, seq DESC) AS rn
+  FROM battery_readings
+) WHERE rn = 1
+"""
+
+HISTORY_SQL = """
+SELECT device_id, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS position,
+       seq, ts, voltage, soc, temperature, current_ma
+FROM battery_readings
+"""
+
+LATEST_TWO_SQL = """
+SELECT * FROM (
+  SELECT device_id, CAST(row_number() OVER (PARTITION BY device_id ORDER BY ts DESC, seq DESC) AS INTEGER) AS rank,
+         seq, ts, voltage, soc, temperature, current_ma
+  FROM battery_readings
+) WHERE rank <= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT device_id, seq, ts, newest_before, (epoch_us(newest_before) - epoch_us(ts)) / 1e6 AS lateness_seconds
+FROM (
+  SELECT *, max(ts) OVER (PARTITION BY device_id ORDER BY seq
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM battery_readings
+) WHERE newest_before > ts
+"""
+
+METRIC_SERIES_SQL = """
+SELECT device_id, seq, ts, 'voltage' AS metric, voltage AS value FROM battery_readings
+UNION ALL
+SELECT device_id, seq, ts, 'soc' AS metric, soc AS value FROM battery_readings
+"""
+
+DUPLICATE_READINGS_SQL = """
+WITH totals AS (
+  SELECT device_id, count(*) AS rows, count(DISTINCT seq) AS distinct_seq FROM battery_readings GROUP BY device_id
+), distinct_rows AS (
+  SELECT device_id, count(*) AS n FROM (SELECT DISTINCT * FROM battery_readings) GROUP BY device_id
+), resent AS (
+  SELECT device_id, sum(c - 1) AS resent FROM (
+    SELECT device_id, count(DISTINCT seq) AS c FROM battery_readings
+    GROUP BY device_id, ts, voltage, soc, temperature, current_ma
+  ) GROUP BY device_id
+)
+SELECT t.device_id, t.rows, t.distinct_seq, t.rows - d.n AS exact_repeats, CAST(coalesce(r.resent, 0) AS BIGINT) AS resent
+FROM totals t JOIN distinct_rows d USING (device_id) LEFT JOIN resent r USING (device_id)
+"""
