@@ -416,6 +416,43 @@ def score_training_rows(spark: SparkSession, base: str, as_of=AS_OF, days: int =
     return out.select("device_id", "seq", "regime", "is_test", "label", "prediction")
 
 
+def forecast_backtest(
+    spark: SparkSession,
+    base: str,
+    first_day: str = "2026-03-02",
+    last_day: str = "2026-03-15",
+    days: int = DAYS,
+    max_iter: int = 100,
+    parallel: int = 4,
+) -> DataFrame:
+    """The forecaster as of every UTC midnight from ``first_day`` to ``last_day``.
+
+    Each run sees only the rows sampled before its ``as_of`` (the table as it
+    stood then), fits its own models and forecasts from each device's latest
+    such row.  Runs are independent Spark jobs, submitted ``parallel`` at a
+    time from driver threads; each writes its forecast set under its ``as_of``.
+    """
+    import datetime as dt
+    from concurrent.futures import ThreadPoolExecutor
+
+    out = job_dir(spark, "forecast_backtest")
+    readings = tables.readings(spark, base)
+    start = dt.datetime.fromisoformat(first_day)
+    stop = dt.datetime.fromisoformat(last_day)
+    as_ofs = [start + dt.timedelta(days=k) for k in range((stop - start).days + 1)]
+
+    def run(as_of: dt.datetime) -> None:
+        seen = readings.filter(F.col("ts") < FE.as_timestamp(as_of))
+        result = forecast(spark, seen, as_of=as_of, days=days, max_iter=max_iter)
+        result.withColumn("as_of", FE.as_timestamp(as_of)).write.mode("overwrite").parquet(
+            f"{out}/run={as_of:%Y%m%d}"
+        )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(run, as_ofs))
+    return spark.read.parquet(out).select("as_of", *FORECAST_COLUMNS)
+
+
 # --- reference SQL (DuckDB or any engine with window frames), used by the tests --------------
 
 RECENT_READINGS_SQL = """
