@@ -186,15 +186,22 @@ def fit_models(training: DataFrame, *, model_dir: str | None = None, regimes=tup
     Returns ``(models, split)``: a dict regime -> fitted pipeline (absent when
     the regime has no rows) and the imputed rows with ``is_test``.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     imputed, means = imputed_training(training)
-    split = M.holdout_split(imputed).persist()
-    models = {}
-    for name in regimes:
+    split = M.right_sized(M.holdout_split(imputed).persist())
+
+    def fit(name):
         model = M.fit_regime(split, name, **params)
-        if model is not None:
-            models[name] = model
-            if model_dir:
-                model.write().overwrite().save(f"{model_dir}/{name}")
+        if model is not None and model_dir:
+            model.write().overwrite().save(f"{model_dir}/{name}")
+        return name, model
+
+    # The regimes' fits are independent Spark jobs; submitting them together
+    # lets their small per-tree stages share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=max(1, len(regimes))) as pool:
+        fitted = list(pool.map(fit, regimes))
+    models = {name: model for name, model in fitted if model is not None}
     return models, split, means
 
 
