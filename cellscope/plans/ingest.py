@@ -83,16 +83,21 @@ def body_key_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def payload_export(spark: SparkSession, base: str) -> DataFrame:
     """Stored readings in the device wire format; also written as text files."""
-    lines = exports.payloads(tables.battery_readings(spark, base))
-    lines.select("payload").write.mode("overwrite").text(job_dir(spark, "payload_export"))
-    return lines
+    return _export_once(spark, exports.payloads(tables.battery_readings(spark, base)), "payload", "payload_export")
 
 
 def record_export(spark: SparkSession, base: str) -> DataFrame:
     """Stored readings as JSON records that keep NULL fields; also written as JSON lines."""
-    recs = exports.records(tables.battery_readings(spark, base))
-    recs.select("record").write.mode("overwrite").text(job_dir(spark, "record_export"))
-    return recs
+    return _export_once(spark, exports.records(tables.battery_readings(spark, base)), "record", "record_export")
+
+
+def _export_once(spark: SparkSession, rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Render ``rows`` once: keep them as a table, then write their ``text`` column as lines."""
+    out = job_dir(spark, name)
+    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    kept = spark.read.parquet(f"{out}/rows")
+    kept.select(text).write.mode("overwrite").text(f"{out}/lines")
+    return kept
 
 
 def telemetry_round_trip(spark: SparkSession, base: str) -> DataFrame:
