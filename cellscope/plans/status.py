@@ -114,6 +114,34 @@ def duplicate_readings_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def device_daily_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Per device and UTC day of ``ts``: a compact health row for dashboards.
+
+    Copies of a reading (same ``device_id, seq``) count once.  The copies are
+    removed by a shuffle on ``(device_id, seq)``, which spreads a hot device
+    over many tasks; the daily aggregation then combines partially on the map
+    side before it shuffles on ``(device_id, day)``.
+    """
+    stored = tables.battery_readings(spark, base).select(
+        "device_id", "seq", "ts", "voltage", "soc", "temperature", "current_ma"
+    )
+    readings = stored.dropDuplicates(["device_id", "seq"]).withColumn("day", F.to_date("ts"))
+    return readings.groupBy("device_id", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min("soc").alias("min_soc"),
+        F.max("soc").alias("max_soc"),
+        F.avg("soc").alias("avg_soc"),
+        F.min("voltage").alias("min_voltage"),
+        F.max("voltage").alias("max_voltage"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.count(F.when(F.col("current_ma") > 0, True)).alias("charging_readings"),
+        F.count(F.when(F.col("current_ma") < 0, True)).alias("discharging_readings"),
+    )
+
+
 # --- dashboard merges -----------------------------------------------------------------------
 
 LOADED_AT = "2026-03-08 00:00:00"
@@ -224,3 +252,19 @@ WITH totals AS (
 SELECT t.device_id, t.rows, t.distinct_seq, t.rows - d.n AS exact_repeats, CAST(coalesce(r.resent, 0) AS BIGINT) AS resent
 FROM totals t JOIN distinct_rows d USING (device_id) LEFT JOIN resent r USING (device_id)
 """
+
+DAILY_ROLLUP_SQL = """
+WITH readings AS (
+    SELECT DISTINCT ON (device_id, seq) device_id, seq, ts, voltage, soc, temperature, current_ma
+    FROM battery_readings
+)
+SELECT device_id, CAST(ts AS DATE) AS day, COUNT(*) AS readings,
+       MIN(ts) AS first_ts, MAX(ts) AS last_ts,
+       MIN(soc) AS min_soc, MAX(soc) AS max_soc, AVG(soc) AS avg_soc,
+       MIN(voltage) AS min_voltage, MAX(voltage) AS max_voltage,
+       AVG(temperature) AS avg_temperature, MAX(temperature) AS max_temperature,
+       COUNT(*) FILTER (WHERE current_ma > 0) AS charging_readings,
+       COUNT(*) FILTER (WHERE current_ma < 0) AS discharging_readings
+FROM readings
+GROUP BY device_id, CAST(ts AS DATE)
+"""

@@ -1,5 +1,7 @@
 """Queries against their reference SQL, run by DuckDB over the same Parquet tables."""
 
+import datetime
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -14,6 +16,7 @@ CASES = [
     ("late_arrivals", status.late_arrivals, status.LATE_ARRIVALS_SQL),
     ("metric_series", status.metric_series, status.METRIC_SERIES_SQL),
     ("duplicate_readings_report", status.duplicate_readings_report, status.DUPLICATE_READINGS_SQL),
+    ("device_daily_rollup", status.device_daily_rollup, status.DAILY_ROLLUP_SQL),
     ("recent_readings", forecaster.recent_readings, forecaster.RECENT_READINGS_SQL),
     ("soc_jump_filter", forecaster.soc_jump_filter, forecaster.SOC_JUMP_FILTER_SQL),
     ("jump_filter_rejects", forecaster.jump_filter_rejects, forecaster.JUMP_FILTER_REJECTS_SQL),
@@ -39,6 +42,8 @@ def normalise(df, cols):
         if pd.api.types.is_datetime64_any_dtype(df[c]):
             s = pd.to_datetime(df[c])
             df[c] = (s.dt.tz_convert("UTC").dt.tz_localize(None) if s.dt.tz is not None else s).astype("datetime64[us]")
+        elif df[c].map(lambda x: isinstance(x, datetime.date)).any():
+            df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
         elif pd.api.types.is_float_dtype(df[c]):
             df[c] = df[c].astype(float).round(9)
     return df.sort_values(cols, na_position="first").reset_index(drop=True)
