@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellscope.operators import status as ST
 from cellscope.operators.charging import charging_flag as server_flag
 from cellscope.operators.features import as_timestamp
-from cellscope.operators.sequence import ordered_scan, seq_chunk
+from cellscope.operators.sequence import ordered_scan, seq_chunk, time_chunk
 from cellscope.schema import READING_COLUMNS
 from cellscope.sources import tables
 
@@ -142,6 +142,27 @@ def device_daily_rollup(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+GAP_SECONDS = 300.0
+
+
+def reading_gaps(spark: SparkSession, base: str, min_gap_seconds: float = GAP_SECONDS) -> DataFrame:
+    """Per device, every pause between consecutive readings (in sample time) longer than the threshold.
+
+    Devices sample about once a second, so a pause of minutes means the device
+    went silent or its uploads were lost.  Consecutive readings come from a
+    chunked ordered scan, so a device holding a large share of the rows is
+    spread over many tasks; copies of a reading follow each other with no gap.
+    """
+    stored = tables.battery_readings(spark, base).select("device_id", "seq", "ts")
+    scanned = ordered_scan(stored, ["ts", "seq"], time_chunk("ts"), prev={"gap_start": F.col("ts")})
+    gap = (F.unix_micros("ts") - F.unix_micros("gap_start")) / F.lit(1e6)
+    return (
+        scanned.withColumn("gap_seconds", gap)
+        .filter(F.col("gap_seconds") > F.lit(min_gap_seconds))
+        .select("device_id", "gap_start", F.col("ts").alias("gap_end"), "gap_seconds")
+    )
+
+
 # --- dashboard merges -----------------------------------------------------------------------
 
 LOADED_AT = "2026-03-08 00:00:00"
@@ -268,3 +289,13 @@ SELECT device_id, CAST(ts AS DATE) AS day, COUNT(*) AS readings,
 FROM readings
 GROUP BY device_id, CAST(ts AS DATE)
 """
+
+READING_GAPS_SQL = """
+WITH r AS (
+    SELECT device_id, ts, LAG(ts) OVER (PARTITION BY device_id ORDER BY ts, seq) AS gap_start
+    FROM battery_readings
+)
+SELECT device_id, gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM r
+WHERE (epoch_us(ts) - epoch_us(gap_start)) / 1e6 > 300
+"""
