@@ -163,6 +163,46 @@ def reading_gaps(spark: SparkSession, base: str, min_gap_seconds: float = GAP_SE
     )
 
 
+def charge_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Per device, each session of charging or discharging with its span and SoC moved.
+
+    The state of a reading is ``charging`` when its measured current is
+    positive, ``discharging`` when negative and ``idle`` otherwise (zero or
+    missing); a session is a run of consecutive readings (in sample time) in
+    one state, numbered from 1 per device with idle runs counted in the
+    numbering but not reported.  Copies of a reading count once.  Both passes
+    over the ordered readings are chunked scans, and the per-session
+    aggregation combines partially before its shuffle, so one long session of
+    a hot device never gathers in one task.
+    """
+    state = (
+        F.when(F.col("current_ma") > 0, F.lit("charging"))
+        .when(F.col("current_ma") < 0, F.lit("discharging"))
+        .otherwise(F.lit("idle"))
+    )
+    stored = tables.battery_readings(spark, base).select("device_id", "seq", "ts", "soc", "current_ma")
+    readings = stored.dropDuplicates(["device_id", "seq"]).withColumn("state", state)
+    order = ["ts", "seq"]
+    flagged = ordered_scan(readings, order, time_chunk("ts"), prev={"_prev_state": F.col("state")}, keep_chunk=True)
+    starts = (F.col("_prev_state").isNull() | (F.col("_prev_state") != F.col("state"))).cast("long")
+    numbered = ordered_scan(
+        flagged.withColumn("_start", starts), order, None, repartition=False, running_sum={"session": F.col("_start")}
+    )
+    at = F.struct("ts", "seq")
+    sessions = numbered.groupBy("device_id", "session", "state").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min_by("soc", at).alias("soc_start"),
+        F.max_by("soc", at).alias("soc_end"),
+    )
+    return sessions.filter(F.col("state") != "idle").select(
+        "device_id", "session", "state", "start_ts", "end_ts",
+        ((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(1e6)).alias("duration_seconds"),
+        "readings", "soc_start", "soc_end", (F.col("soc_end") - F.col("soc_start")).alias("soc_change"),
+    )
+
+
 # --- dashboard merges -----------------------------------------------------------------------
 
 LOADED_AT = "2026-03-08 00:00:00"
@@ -299,3 +339,25 @@ SELECT device_id, gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(gap_start))
 FROM r
 WHERE (epoch_us(ts) - epoch_us(gap_start)) / 1e6 > 300
 """
+
+CHARGE_SESSIONS_SQL = """
+WITH r AS (
+    SELECT DISTINCT ON (device_id, seq) device_id, seq, ts, soc,
+           CASE WHEN current_ma > 0 THEN 'charging' WHEN current_ma < 0 THEN 'discharging' ELSE 'idle' END AS state
+    FROM battery_readings
+), f AS (
+    SELECT *, CASE WHEN LAG(state) OVER (PARTITION BY device_id ORDER BY ts, seq) IS DISTINCT FROM state
+                   THEN 1 ELSE 0 END AS start
+    FROM r
+), n AS (
+    SELECT *, SUM(start) OVER (PARTITION BY device_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS session
+    FROM f
+)
+SELECT device_id, session, state, MIN(ts) AS start_ts, MAX(ts) AS end_ts,
+       (epoch_us(MAX(ts)) - epoch_us(MIN(ts))) / 1e6 AS duration_seconds, COUNT(*) AS readings,
+       first(soc ORDER BY ts, seq) AS soc_start, last(soc ORDER BY ts, seq) AS soc_end,
+       last(soc ORDER BY ts, seq) - first(soc ORDER BY ts, seq) AS soc_change
+FROM n
+WHERE state <> 'idle'
+GROUP BY device_id, session, state
+"""
