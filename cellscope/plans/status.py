@@ -170,8 +170,9 @@ def charge_sessions(spark: SparkSession, base: str) -> DataFrame:
     positive, ``discharging`` when negative and ``idle`` otherwise (zero or
     missing); a session is a run of consecutive readings (in sample time) in
     one state, numbered from 1 per device with idle runs counted in the
-    numbering but not reported.  Copies of a reading count once.  Both passes
-    over the ordered readings are chunked scans, and the per-session
+    numbering but not reported.  Copies of a reading count once; they are
+    told apart in the scan itself, with no separate de-duplication shuffle.
+    Both passes over the ordered readings are chunked scans, and the per-session
     aggregation combines partially before its shuffle, so one long session of
     a hot device never gathers in one task.
     """
@@ -180,16 +181,24 @@ def charge_sessions(spark: SparkSession, base: str) -> DataFrame:
         .when(F.col("current_ma") < 0, F.lit("discharging"))
         .otherwise(F.lit("idle"))
     )
-    stored = tables.battery_readings(spark, base).select("device_id", "seq", "ts", "soc", "current_ma")
-    readings = stored.dropDuplicates(["device_id", "seq"]).withColumn("state", state)
+    readings = (
+        tables.battery_readings(spark, base)
+        .select("device_id", "seq", "ts", "soc", "current_ma")
+        .withColumn("state", state)
+    )
     order = ["ts", "seq"]
-    flagged = ordered_scan(readings, order, time_chunk("ts"), prev={"_prev_state": F.col("state")}, keep_chunk=True)
+    flagged = ordered_scan(
+        readings, order, time_chunk("ts"),
+        prev={"_prev_state": F.col("state"), "_prev_seq": F.col("seq")}, keep_chunk=True,
+    )
     starts = (F.col("_prev_state").isNull() | (F.col("_prev_state") != F.col("state"))).cast("long")
     numbered = ordered_scan(
         flagged.withColumn("_start", starts), order, None, repartition=False, running_sum={"session": F.col("_start")}
     )
+    # Copies share (ts, seq), so they follow each other in the scan; keep the first.
+    first_copy = F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))
     at = F.struct("ts", "seq")
-    sessions = numbered.groupBy("device_id", "session", "state").agg(
+    sessions = numbered.filter(first_copy).groupBy("device_id", "session", "state").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("readings"),
