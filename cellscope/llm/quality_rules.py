@@ -102,10 +102,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 # of each: in a group without symbols, say, one stray symbol makes no outlier.
 FEATURES = {
     "log1p(n_words)": 0.3,
-    "word_chars / greatest(n_words, 1)": 0.2,
-    "sqrt(n_symbols / greatest(n_words, 1))": 0.05,
-    "sqrt(n_dup_lines / greatest(n_words, 1))": 0.05,
-    "sqrt(n_repeat_words / greatest(n_words, 1))": 0.05,
+    "word_chars / greatest(n_words, 1)": 0.5,
+    "sqrt(n_symbols / greatest(n_words, 1))": 0.1,
+    "sqrt(n_dup_lines / greatest(n_words, 1))": 0.1,
+    "sqrt(n_repeat_words / greatest(n_words, 1))": 0.1,
 }
 _SIZE = len(FEATURES)
 _PAIRS = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
