@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import quality_classifier, quality_rules
+from cellscope.llm import quality_classifier, quality_rules, substring_dedup, suffix_dedup
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -29,3 +29,16 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def quality_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Which documents pass the quality rules of their language and source, with their statistics."""
     return quality_rules.reject_outliers(_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document lie in passages of 20 words that stand earlier too, and a digest of the rest."""
+    cut = substring_dedup.remove_repeats(_table(spark, base, "documents").select("doc_id", "text"), length=20)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 50 that an earlier document has, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeated_bytes(_table(spark, base, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

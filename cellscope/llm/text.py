@@ -134,3 +134,37 @@ def distinct_in_texts(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, n
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (at[1:] != at[:-1])
     return values[new], at[new]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, rows: int = 400_000) -> Iterator[pa.Table]:
+    """Regroup sorted batches into tables of about ``rows`` rows that never part equal values of ``column``."""
+    held: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        count += batch.num_rows
+        if count < rows:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        keys = table.column(column).to_numpy()
+        cut = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
+        if cut:
+            yield table.slice(0, cut)
+        held = table.slice(cut).to_batches()
+        count = len(table) - cut
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def strings(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
+    """A column of the texts that lie between the bounds."""
+    return pa.Array.from_buffers(
+        kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    )
+
+
+def with_nulls(values: pa.Array, like: pa.Array) -> pa.Array:
+    """The values, but null where the other column is."""
+    return pc.if_else(pc.is_valid(like), values, pa.scalar(None, values.type)) if like.null_count else values
