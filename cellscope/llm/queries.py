@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import quality_classifier, quality_rules, substring_dedup, suffix_dedup
+from cellscope.llm import minhash_dedup, quality_classifier, quality_rules, substring_dedup, suffix_dedup
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -42,3 +42,9 @@ def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
     """How many bytes of each document lie in strings of 50 that an earlier document has, and a digest of the rest."""
     cut = suffix_dedup.remove_repeated_bytes(_table(spark, base, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The group of nearly equal documents that each one belongs to, and which one of the group to keep."""
+    docs = _table(spark, base, "documents")
+    return minhash_dedup.near_duplicates(docs, width=3, percent=85, collections=14, rows=3)
