@@ -201,7 +201,7 @@ def near_duplicates(
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(doc)], names=["a", "b"])
 
     links = (
-        docs.join(placed, docs["doc_id"] == placed["node"])
+        docs.join(placed.hint("merge"), docs["doc_id"] == placed["node"])
         .select("key", "doc_id", "text")
         .mapInArrow(shingled, "key long, doc_id long, shingles binary")
         .repartition("key")

@@ -155,7 +155,7 @@ def reject_outliers(
     max_repeat_pct: int = 30,
     share: float = 0.75,
     steps: int = 4,
-    max_distance: float = 60.0,
+    max_distance: float = 150.0,
 ) -> DataFrame:
     """Judge every text by fixed limits and by its distance from its language and source.
 

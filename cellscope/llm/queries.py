@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import minhash_dedup, quality_classifier, quality_rules, substring_dedup, suffix_dedup
+from cellscope.llm import (
+    decontamination,
+    html_text,
+    minhash_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    suffix_dedup,
+    token_index,
+    tokens,
+    warc,
+)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -48,3 +62,36 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """The group of nearly equal documents that each one belongs to, and which one of the group to keep."""
     docs = _table(spark, base, "documents")
     return minhash_dedup.near_duplicates(docs, width=3, percent=85, collections=14, rows=3)
+
+
+def tokenizer() -> str:
+    """The tokenizer file that the jobs use, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Archive all pages, storing equal ones once, and list what the archives hold."""
+    return warc.archive_pages(_table(spark, base, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write the token ids of all documents, and tell where each one lies in the files, with a checksum."""
+    return token_index.index_tokens(_table(spark, base, "documents"), tokenizer())
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_table(spark, base, "pages")).withColumn("n_chars", F.length("text"))
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents hold which test items of the benchmark, and how much of them."""
+    return decontamination.find_items(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document in training sequences of 2,048 to 8,192 tokens."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return packing.pack(tokens.count_tokens(docs, tokenizer()))
