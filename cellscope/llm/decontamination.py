@@ -133,12 +133,13 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 5, containment: f
     """Which documents hold which test items: ``doc_id, item_id, containment``, one row per pair.
 
     An item (``item_id``, ``text``) is found if a stretch of the document, up to about four times as long, has at least
-    ``containment`` of the item's distinct ``width``-word shingles (A-Z in lower case). Null, empty and
+    ``containment`` of the item's distinct ``width``-word shingles (in lower case). Null, empty and
     shorter texts hold nothing and are found nowhere. Rows without an id are ignored; rows that repeat one count as
     one. An item at exactly the limit is missed with a chance of about one in a million.
     """
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "decontamination")
-    items.filter("item_id is not null").select("item_id", "text").mapInArrow(
+    lower = F.lower("text").alias("text")
+    items.filter("item_id is not null").select("item_id", lower).mapInArrow(
         _item_keys(width),
         f"item_id {items.schema['item_id'].dataType.simpleString()}, part long, keys array<long>, item_shingles array<long>",
     ).write.parquet(f"{folder}/items")
@@ -149,7 +150,7 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 5, containment: f
     if (n := keys.count()) <= MOST_KEYS:
         listed = keys.select("key").distinct().toArrow().column("key").to_numpy().view(tx.U) if n else np.zeros(0, tx.U)
         known = spark.sparkContext.broadcast(np.sort(listed))
-    docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
+    docs.filter("doc_id is not null").select("doc_id", lower).mapInArrow(
         _stretches(width, parts, known),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, keys array<long>, shingles array<long>",
     ).write.parquet(f"{folder}/stretches")
