@@ -5,6 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal out rows that stand for much work each; without a number of partitions, Spark would merge so few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
 def read_file(uri: str) -> bytes:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm import text as tx
+from cellscope.llm.files import spread
 from cellscope.session import job_dir
 
 PLACES = "doc_id long, piece_start long, piece_tokens long, sequence_id long, position long, sequence_length long"
@@ -96,8 +97,7 @@ def pack(
     # Long documents are spread by their place in the hash order like all others.
     group = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(groups))
     return (
-        docs.withColumn("pack_group", group)
-        .repartition("pack_group")
+        spread(docs.withColumn("pack_group", group), "pack_group")
         .sortWithinPartitions("pack_group")
         .mapInArrow(placed, PLACES)
     )

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.llm.files import read_file, write_file
+from cellscope.llm.files import read_file, spread, write_file
 from cellscope.llm.tokens import encode
 from cellscope.session import job_dir
 
@@ -179,7 +179,7 @@ def read_tokens(shards: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    placed = shards.select("uri", F.coalesce(before, F.lit(0)).alias("base")).repartition("uri")
+    placed = spread(shards.select("uri", F.coalesce(before, F.lit(0)).alias("base")), "uri")
     return placed.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from cellscope.llm import text as tx
 WIDE_SPACE = re.compile(
     rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 )
-MOST_PIECES = 1_000_000
+MOST_PIECES = 4_000_000
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -36,25 +37,29 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
+        # Fingerprints of the known pieces in ascending order, and the number of each.
+        self.codes, self.numbers = np.zeros(0, tx.U), np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64)
 
-    def _learn(self, codes: list[int], pieces: list[str]) -> None:
+    def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        first = len(self.place)
+        first = len(self.codes)
         at = int(self.ends[first])
         ends = at + np.cumsum([len(ids) for ids in found])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while first + len(found) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[at : ends[-1]] = np.fromiter((i for ids in found for i in ids), np.uint32, int(ends[-1]) - at)
+        self.ids[at : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1]) - at)
         self.ends[first + 1 : first + 1 + len(found)] = ends
-        self.place.update(zip(codes, range(first, first + len(found))))
+        codes = np.concatenate([self.codes, codes])
+        order = np.argsort(codes, kind="stable")
+        self.codes = codes[order]
+        self.numbers = np.concatenate([self.numbers, np.arange(first, first + len(found))])[order]
 
     def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the pieces of all texts, and the first piece of each text."""
-        if len(self.place) > MOST_PIECES:
+        if len(self.codes) > MOST_PIECES:
             self.forget()
         gap = tx.SEPARATOR[data]
         cut = np.zeros(len(data), bool)
@@ -68,13 +73,15 @@ class Encoder:
         ends = np.append(starts[1:], len(data))[: len(starts)]
         codes = tx.Fingerprints(tx.BYTE_CODES[data]).of(starts, ends)
         distinct, first, which = np.unique(codes, return_index=True, return_inverse=True)
-        listed = distinct.tolist()
-        if new := [i for i, code in enumerate(listed) if code not in self.place]:
-            at = first[new]
-            texts = [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            self._learn([listed[i] for i in new], texts)
-        numbers = np.fromiter((self.place[code] for code in listed), np.int64, len(listed))
-        return numbers[which] if len(listed) else numbers, np.searchsorted(starts, offsets)
+        new = np.ones(len(distinct), bool)
+        if len(self.codes):
+            at = np.minimum(np.searchsorted(self.codes, distinct), len(self.codes) - 1)
+            new = self.codes[at] != distinct
+        if new.any():
+            texts = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            self._learn(distinct[new], texts)
+        numbers = self.numbers[np.searchsorted(self.codes, distinct)]
+        return numbers[which], np.searchsorted(starts, offsets)
 
 
 def encoder(path: str) -> Encoder:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.files import read_file, write_file
+from cellscope.llm.files import read_file, spread, write_file
 from cellscope.session import job_dir
 
 PIECE = 1 << 20
@@ -192,6 +192,6 @@ def archive_pages(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     spark, folder = pages.sparkSession, job_dir(pages.sparkSession, "warc")
     # The names of the files are written, so that nothing that reads them writes them anew.
     write_archives(pages, folder, least_bytes).write.parquet(f"{folder}/whole")
-    spread = lambda name: spark.read.parquet(f"{folder}/{name}").repartition("uri")
-    normalise_archives(spread("whole")).write.parquet(f"{folder}/records")
-    return read_archives(spread("records"))
+    named = lambda name: spread(spark.read.parquet(f"{folder}/{name}"), "uri")
+    normalise_archives(named("whole")).write.parquet(f"{folder}/records")
+    return read_archives(named("records"))
