@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from cellscope.llm import text as tx
 from cellscope.session import job_dir
 
-HASHES = 64
-TILE = 4
+HASHES = 48
+TILE = 8
 # Up to so many keys of items (32 MB) go to every task, which then sends only stretches that meet one.
 MOST_KEYS = 4_000_000
 _SEEDS = np.random.default_rng(17).integers(1, 2**63, (HASHES, 2), dtype=np.uint64) * tx.U(2) + tx.U(1)
@@ -35,8 +35,8 @@ def _shingles(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, n
 
 
 def _partition(size: np.ndarray) -> np.ndarray:
-    """The size partition of an item: the next power of two, at least two tiles."""
-    return np.maximum(2 * TILE, 2 ** np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
+    """The size partition of an item: the next power of two, at least one tile."""
+    return np.maximum(TILE, 2 ** np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
 
 
 def _key(least: np.ndarray, hash_: int, partition: np.ndarray | int) -> np.ndarray:
@@ -135,7 +135,7 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 5, containment: f
     An item (``item_id``, ``text``) is found if a stretch of the document, up to about four times as long, has at least
     ``containment`` of the item's distinct ``width``-word shingles (in lower case). Null, empty and
     shorter texts hold nothing and are found nowhere. Rows without an id are ignored; rows that repeat one count as
-    one. An item at exactly the limit is missed with a chance of about one in a million.
+    one. An item at exactly the limit is missed with a chance of below one in 10,000.
     """
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "decontamination")
     lower = F.lower("text").alias("text")
