@@ -6,6 +6,8 @@ code generation and is evaluated by Spark, never by Python.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,8 +88,9 @@ def _decimal_of_shortest(v: Column) -> Column:
 
 def _fixed_from(v: Column, dec: Column, places: int) -> Column:
     scale = 10 ** places
-    scaled = dec * F.lit(scale)
-    tie = (scaled - F.floor(scaled)) == F.lit(0.5).cast("decimal(38,18)")
+    # A remainder keeps all decimals, where a product would round some away.
+    unit = Decimal(1).scaleb(-places)
+    tie = F.abs(dec) % F.lit(unit) == F.lit(unit / 2)
     # Sign of (v * 2 * scale - (2k + 1)) computed without rounding error.
     m = float(2 * scale)
     t = v * F.lit(m)

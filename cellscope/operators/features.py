@@ -42,7 +42,8 @@ FEATURE_COLUMNS = [
 def as_timestamp(value) -> Column:
     """A literal instant: a ``datetime`` or ISO text, read in the session time zone (UTC)."""
     if isinstance(value, dt.datetime):
-        return F.lit(value)
+        # As text: a literal datetime without a zone would be read in the zone of the driver's machine.
+        value = value.isoformat(sep=" ")
     return F.lit(str(value)).cast("timestamp")
 
 

@@ -33,7 +33,7 @@ MISSING_FIELDS = "Missing required fields"
 INVALID_TS = "Invalid timestamp"
 REASONS = [MISSING_BODY, MALFORMED, MISSING_FIELDS, INVALID_TS]
 
-ISO_8601 = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+ISO_8601 = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
 LEADING_NUMBER = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)"
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 # Largest time value a JavaScript Date accepts, in milliseconds.
@@ -122,7 +122,17 @@ def parse_payloads(df: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (NULL when accepted) and the normalised columns."""
     body = F.col("body")
     shaped = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
-    parsed = _bound(F.when(shaped, F.call_function("try_parse_json", body)), lambda v: _parse_object(v, body))
+    # The parser ignores what follows an object. Inside another one, trailing text either breaks
+    # the syntax, ends the outer object before its second key, or adds a third.
+    wrapped = F.call_function("try_parse_json", F.concat(F.lit('{"__body":'), body, F.lit(',"__end":1}')))
+    whole = _bound(
+        F.when(shaped, wrapped),
+        lambda w: F.when(
+            (F.size(_get(w, "$", "map<string,variant>")) == 2) & _get(w, "$.__end", "variant").isNotNull(),
+            _get(w, "$.__body", "variant"),
+        ),
+    )
+    parsed = _bound(whole, lambda v: _parse_object(v, body))
     fields = ["reject_reason", "ts", "voltage", "soc", "temperature", "current_ma"]
     return df.withColumn("_parsed", parsed).withColumns({f: F.col(f"_parsed.{f}") for f in fields}).drop("_parsed")
 

@@ -12,7 +12,7 @@ LEGACY_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:
 
 def parse_legacy_time(text) -> F.Column:
     """The instant a legacy text timestamp names, or NULL when it is not one."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\n\x0b\f\r"))
     return F.when(t.rlike(LEGACY_TIME), t.try_cast("timestamp"))
 
 

@@ -382,9 +382,8 @@ def forecast(
     for p in parts[1:]:
         out = out.unionByName(p.select(*FORECAST_COLUMNS[:-1]))
     # Report the reading as stored, not the imputed features.
-    out = out.drop("temperature").join(
-        rows.select("device_id", "temperature"), "device_id", "left"
-    ).withColumn("predicted_time", duration_text("predicted_seconds")).select(*FORECAST_COLUMNS)
+    stored = [c for c in ("voltage", "soc", "temperature") if c in FORECAST_COLUMNS]
+    out = out.drop(*stored).join(rows.select("device_id", *stored), "device_id", "left").withColumn("predicted_time", duration_text("predicted_seconds")).select(*FORECAST_COLUMNS)
     if with_metrics:
         return out, metrics_table(spark, training, models, split)
     return out

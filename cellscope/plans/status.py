@@ -239,9 +239,6 @@ def merge_live_rows(held: DataFrame, live: DataFrame, *, chunk_size: int = 65536
     pushed = ordered_scan(
         live, ["seq"], seq_chunk("seq", chunk_size), running_sum={"_arrival": F.lit(1).cast("long")}
     )
-    # Copies of one seq share a running total; spread them over consecutive positions.
-    w_rank = Window.partitionBy("device_id", "seq").orderBy("seq")
-    pushed = pushed.withColumn("_arrival", F.col("_arrival") - F.row_number().over(w_rank) + 1)
     pushed = pushed.join(counts, "device_id", "left").withColumns(
         {"position": F.coalesce(F.col("_held"), F.lit(0)) + F.col("_arrival"), "source": F.lit("live")}
     )

@@ -7,7 +7,6 @@ that setting gets a private folder only when it runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,9 +56,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
+    """A name for a fresh folder for one run of a job, under the shared checkpoint folder; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/cellscope/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/cellscope/{name}/{uuid.uuid4().hex}"
