@@ -19,7 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.operators.sequence import CHUNK, DEVICE, UNBOUNDED, seq_chunk
+from cellscope.operators.sequence import CHUNK, DEVICE, UNBOUNDED, reuse, seq_chunk
+from cellscope.operators.status import latest
+
+BROADCAST_DEVICES = 1_000_000
 
 
 def _both(a: Column, b: Column, fn) -> Column:
@@ -91,3 +94,28 @@ def charging_flag(
     if keep_reference:
         result = result.withColumn("reference_voltage", ref_v)
     return result.drop(CHUNK, "_r", "_n_ex", "_copies", "_cand", "_s_ex", "_n_in", "_s_in", "_p1", "_p2")
+
+
+def latest_charging_flag(df: DataFrame, *, threshold: float = 0.05) -> DataFrame:
+    """Each device's latest row with ``is_charging``, without flagging the rows before it.
+
+    The reference is the second newest of the rows that arrived before the latest one. Spark
+    keeps two candidates per device and task before it shuffles them. The latest rows, one
+    small row per device, are broadcast up to ``BROADCAST_DEVICES`` devices and joined by a shuffle beyond.
+    """
+    last = reuse(latest(df))
+    arrived = last.select(DEVICE, F.col("seq").alias("_last_seq"))
+    if last.count() <= BROADCAST_DEVICES:
+        arrived = F.broadcast(arrived)
+    newest = Window.partitionBy(DEVICE).orderBy(F.col("ts").desc(), F.col("seq").desc())
+    second = (
+        df.select(DEVICE, "seq", "ts", F.col("voltage").alias("_reference"))
+        .join(arrived, DEVICE)
+        .filter(F.col("seq") < F.col("_last_seq"))
+        .withColumn("_rank", F.row_number().over(newest))
+        .filter(F.col("_rank") == 2)
+        .select(DEVICE, "_reference", F.lit(True).alias("_stored"))
+    )
+    rises = F.coalesce(F.col("voltage") - F.col("_reference") >= F.lit(threshold), F.lit(False))
+    flagged = last.join(second, DEVICE, "left").withColumn("is_charging", F.col("_stored").isNull() | rises)
+    return flagged.drop("_reference", "_stored")

@@ -140,9 +140,6 @@ def parse_payloads(df: DataFrame) -> DataFrame:
 def split_payloads(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate and normalise: (accepted telemetry rows without the flag, rejected rows)."""
     parsed = parse_payloads(df)
-    if not parsed.isStreaming:
-        # Both outputs read one parse; otherwise each filter would re-parse every body.
-        parsed = reuse(parsed)
     accepted = parsed.filter(F.col("reject_reason").isNull()).select(
         "device_id", "seq", "ts", "voltage", "soc", "temperature", "current_ma"
     )
@@ -166,4 +163,5 @@ def to_stored(accepted: DataFrame, *, threshold: float = 0.05, seq_chunk_size: i
 def ingest(df: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
     """Batch ingest of uploads: (stored rows with ``is_charging``, rejected rows with reason)."""
     accepted, rejected = split_payloads(df)
-    return to_stored(accepted, **kwargs), rejected
+    # The flag reads the accepted rows twice, so they are parsed once and kept without their bodies.
+    return to_stored(reuse(accepted), **kwargs), rejected

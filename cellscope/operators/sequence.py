@@ -23,10 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellscope.session import checkpoint_root
+
 DEVICE = "device_id"
 CHUNK = "_chunk"
 UNBOUNDED = Window.unboundedPreceding
@@ -44,14 +45,16 @@ def seq_chunk(seq: str = "seq", size: int = 65536) -> Column:
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Keep an intermediate that feeds both a scan and its boundary table.
+    """Compute an intermediate once, into the shared checkpoint folder, for the several branches that read it.
 
-    Without it both branches would recompute the upstream windows.  The cached
-    plan keeps its ``(device_id, chunk)`` partitioning, so downstream windows
-    and aggregates on those keys need no new exchange.  Lost blocks are
-    recomputed from lineage.
+    Without it every branch would recompute the upstream windows.  The result
+    keeps its ``(device_id, chunk)`` partitioning, so downstream windows and
+    aggregates on those keys need no new exchange.  It holds no executor
+    memory, survives lost executors, and Spark's cleaner removes its files
+    once nothing refers to it.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def ordered_scan(

@@ -15,11 +15,17 @@ from cellscope.functions.columns import with_fixed_text
 from cellscope.operators.sequence import DEVICE, ordered_scan, seq_chunk, time_chunk
 
 
-def latest(df: DataFrame, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
-    """Each device's row greatest by ``order``; an empty input gives no rows."""
+def latest(df: DataFrame) -> DataFrame:
+    """Each device's newest row by (ts, seq), a null counting as oldest; an empty input gives no rows.
+
+    Rows that share both must be copies. Time and ``seq`` are packed into one number, so
+    that Spark aggregates in a hash table and need not sort the readings.
+    """
+    oldest = F.lit(-(2**62))
+    micros = F.coalesce(F.unix_micros("ts"), oldest).cast("decimal(38,0)")
+    order = micros * F.lit(str(10**19)).cast("decimal(20,0)") + F.coalesce(F.col("seq"), oldest).cast("decimal(20,0)")
     others = [c for c in df.columns if c != DEVICE]
-    packed = F.struct(*[F.col(c).alias(f"_o_{c}") for c in order], *[F.col(c) for c in others])
-    return df.groupBy(DEVICE).agg(F.max(packed).alias("_r")).select(DEVICE, *[F.col(f"_r.{c}") for c in others])
+    return df.withColumn("_order", order).groupBy(DEVICE).agg(*[F.max_by(c, "_order").alias(c) for c in others])
 
 
 def latest_n(df: DataFrame, n: int = 2, rank: str = "rank") -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from cellscope.functions.columns import cap_above, duration_text, rated_slope, regime
 from cellscope.operators import features as FE
 from cellscope.operators import models as M
+from cellscope.operators.sequence import reuse
 from cellscope.operators.status import latest
 from cellscope.session import job_dir
-from cellscope.sources import tables
+from cellscope.sources import saved_models, tables
 
 AS_OF = "2026-03-15 00:00:00"
 DAYS = 7
@@ -180,21 +181,32 @@ def imputed_features(spark: SparkSession, base: str, as_of=AS_OF, days: int = DA
 
 # --- models ---------------------------------------------------------------------------------
 
-def fit_models(training: DataFrame, *, model_dir: str | None = None, regimes=tuple(M.REGIMES), **params):
-    """Fit both regime models on the split, imputed training rows.
+def model_key(spark: SparkSession, base: str, as_of, days: int, max_iter: int) -> str:
+    """Names the fleet models of one state of the stored readings, lookback and number of trees."""
+    return saved_models.key_of(tables.battery_readings(spark, base), as_of=str(as_of), days=days, max_iter=max_iter)
 
-    Returns ``(models, split)``: a dict regime -> fitted pipeline (absent when
-    the regime has no rows) and the imputed rows with ``is_test``.
+
+def fit_models(
+    training: DataFrame, *, key: str | None = None, refit: bool = True, regimes=tuple(M.REGIMES), **params
+):
+    """Fit the regime models on the split, imputed training rows.
+
+    With a ``key`` the models are saved under it; without ``refit``, those already saved are loaded instead.
+    Returns ``(models, split, means)``: a dict regime -> fitted pipeline (absent when
+    the regime has no rows), the imputed rows with ``is_test`` and the means they were filled with.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    spark = training.sparkSession
     imputed, means = imputed_training(training)
-    split = M.right_sized(M.holdout_split(imputed).persist())
+    split = reuse(M.right_sized(reuse(M.holdout_split(imputed))))
 
     def fit(name):
-        model = M.fit_regime(split, name, **params)
-        if model is not None and model_dir:
-            model.write().overwrite().save(f"{model_dir}/{name}")
+        model = None if refit or not key else saved_models.find(spark, key, name)
+        if model is None:
+            model = M.fit_regime(split, name, **params)
+            if model is not None and key:
+                saved_models.save(model, spark, key, name)
         return name, model
 
     # The regimes' fits are independent Spark jobs; submitting them together
@@ -208,7 +220,7 @@ def fit_models(training: DataFrame, *, model_dir: str | None = None, regimes=tup
 def _holdout_scores(spark: SparkSession, base: str, name: str, as_of, days, max_iter) -> DataFrame:
     training = training_sets(spark, base, as_of, days)
     models, split, _ = fit_models(
-        training, model_dir=job_dir(spark, f"{name}_model"), regimes=(name,), max_iter=max_iter
+        training, key=model_key(spark, base, as_of, days, max_iter), regimes=(name,), max_iter=max_iter
     )
     if name not in models:
         return spark.createDataFrame([], "device_id bigint, seq bigint, label double, prediction double")
@@ -348,7 +360,7 @@ def forecast(
     as_of=AS_OF,
     days: int = DAYS,
     latest_rows: DataFrame | None = None,
-    model_dir: str | None = None,
+    key: str | None = None,
     max_iter: int = 100,
     with_metrics: bool = False,
 ):
@@ -360,8 +372,8 @@ def forecast(
     when ``with_metrics``.
     """
     feats = FE.feature_table(FE.recent(readings, as_of, days))
-    training = FE.training_sets(feats).persist()
-    models, split, means = fit_models(training, model_dir=model_dir, max_iter=max_iter)
+    training = reuse(FE.training_sets(feats))
+    models, split, means = fit_models(training, key=key, max_iter=max_iter)
     stats = slope_stats(training)
     rows = latest_feature_rows(latest(readings) if latest_rows is None else latest_rows, stats)
     rows = rows.withColumn("prediction_type", prediction_kind())
@@ -382,8 +394,9 @@ def forecast(
     for p in parts[1:]:
         out = out.unionByName(p.select(*FORECAST_COLUMNS[:-1]))
     # Report the reading as stored, not the imputed features.
-    stored = [c for c in ("voltage", "soc", "temperature") if c in FORECAST_COLUMNS]
-    out = out.drop(*stored).join(rows.select("device_id", *stored), "device_id", "left").withColumn("predicted_time", duration_text("predicted_seconds")).select(*FORECAST_COLUMNS)
+    stored = ["voltage", "soc", "temperature"]
+    out = out.drop(*stored).join(rows.select("device_id", *stored), "device_id", "left")
+    out = out.withColumn("predicted_time", duration_text("predicted_seconds")).select(*FORECAST_COLUMNS)
     if with_metrics:
         return out, metrics_table(spark, training, models, split)
     return out
@@ -393,8 +406,8 @@ def forecast_battery(spark: SparkSession, base: str, as_of=AS_OF, days: int = DA
     """Each device's forecast; saves both models and writes the forecast and metrics tables."""
     out_dir = job_dir(spark, "forecast")
     result, metrics = forecast(
-        spark, tables.readings(spark, base), as_of=as_of, days=days, model_dir=f"{out_dir}/models",
-        max_iter=max_iter, with_metrics=True,
+        spark, tables.readings(spark, base), as_of=as_of, days=days,
+        key=model_key(spark, base, as_of, days, max_iter), max_iter=max_iter, with_metrics=True,
     )
     metrics.write.mode("overwrite").parquet(f"{out_dir}/model_metrics")
     result.write.mode("overwrite").parquet(f"{out_dir}/forecast")
@@ -402,16 +415,13 @@ def forecast_battery(spark: SparkSession, base: str, as_of=AS_OF, days: int = DA
 
 
 def score_training_rows(spark: SparkSession, base: str, as_of=AS_OF, days: int = DAYS, max_iter: int = 100) -> DataFrame:
-    """Apply the saved fleet models to every labelled row, train and hold-out alike."""
-    from pyspark.ml import PipelineModel
+    """Apply the saved fleet models to every labelled row, train and hold-out alike.
 
-    model_dir = job_dir(spark, "models")
-    training = training_sets(spark, base, as_of, days)
-    models, split, _ = fit_models(training, model_dir=model_dir, max_iter=max_iter)
-    parts = []
-    for name in models:
-        loaded = PipelineModel.load(f"{model_dir}/{name}")
-        parts.append(M.predict(loaded, split.filter(F.col("regime") == name)))
+    Models are fitted only where none were saved for this input and these settings.
+    """
+    training, key = training_sets(spark, base, as_of, days), model_key(spark, base, as_of, days, max_iter)
+    models, split, _ = fit_models(training, key=key, refit=False, max_iter=max_iter)
+    parts = [M.predict(model, split.filter(F.col("regime") == name)) for name, model in models.items()]
     if not parts:
         return spark.createDataFrame(
             [], "device_id bigint, seq bigint, regime string, is_test boolean, label double, prediction double"

@@ -10,7 +10,7 @@ from cellscope.operators.legacy import conform_readings, parse_legacy_time
 from cellscope.plans.forecaster import AS_OF, DAYS, forecast
 from cellscope.schema import TELEMETRY
 from cellscope.session import job_dir
-from cellscope.sources import store, tables
+from cellscope.sources import saved_models, store, tables
 
 
 def conform_legacy_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -43,7 +43,8 @@ def forecast_legacy_store(spark: SparkSession, base: str, as_of=AS_OF, days: int
     out = job_dir(spark, "legacy_forecast")
     result, metrics = forecast(
         spark, legacy_readings_conformed(spark, base), as_of=as_of, days=days, max_iter=max_iter,
-        model_dir=f"{out}/models", with_metrics=True,
+        key=saved_models.key_of(tables.legacy_readings(spark, base), as_of=str(as_of), days=days, max_iter=max_iter),
+        with_metrics=True,
     )
     metrics.write.mode("overwrite").parquet(f"{out}/model_metrics")
     result.write.mode("overwrite").parquet(f"{out}/forecast")

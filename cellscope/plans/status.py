@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellscope.operators import status as ST
 from cellscope.operators.charging import charging_flag as server_flag
+from cellscope.operators.charging import latest_charging_flag
 from cellscope.operators.features import as_timestamp
 from cellscope.operators.sequence import ordered_scan, seq_chunk, time_chunk
 from cellscope.schema import READING_COLUMNS
@@ -27,8 +28,7 @@ def charging_flag(spark: SparkSession, base: str) -> DataFrame:
 
 def fleet_status(spark: SparkSession, base: str) -> DataFrame:
     """Latest reading, charging indicator, charge level and low-battery flag per device."""
-    flagged = server_flag(tables.readings(spark, base).drop("current_ma"))
-    latest_rows = ST.latest(flagged)
+    latest_rows = latest_charging_flag(tables.readings(spark, base).drop("current_ma"))
     return ST.status_level(latest_rows, LOW_LEVEL).select(
         "device_id", "seq", "ts", "voltage", "soc", "temperature", "is_charging", "level", "low_battery"
     )

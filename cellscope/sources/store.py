@@ -21,9 +21,13 @@ def with_date(df: DataFrame) -> DataFrame:
 
 
 def append(df: DataFrame, path: str) -> None:
-    """Append rows to the date-partitioned table at ``path`` (created on first use)."""
+    """Append rows to the date-partitioned table at ``path`` (created on first use).
+
+    Rows are gathered by date first, so a task does not write a small file for every
+    date it holds; Spark splits the large dates over several tasks.
+    """
     out = df if DATE in df.columns else with_date(df)
-    out.write.mode("append").partitionBy(DATE).parquet(path)
+    out.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(path)
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:

@@ -49,11 +49,7 @@ def spread(df: DataFrame) -> DataFrame:
     left alone, so at scale this costs nothing.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if current < target else df
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def landing_payloads(spark: SparkSession, base: str) -> DataFrame:
