@@ -139,7 +139,10 @@ def parse_payloads(df: DataFrame) -> DataFrame:
 
 def split_payloads(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate and normalise: (accepted telemetry rows without the flag, rejected rows)."""
-    parsed = parse_payloads(df)
+    return _by_outcome(parse_payloads(df))
+
+
+def _by_outcome(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = parsed.filter(F.col("reject_reason").isNull()).select(
         "device_id", "seq", "ts", "voltage", "soc", "temperature", "current_ma"
     )
@@ -162,6 +165,7 @@ def to_stored(accepted: DataFrame, *, threshold: float = 0.05, seq_chunk_size: i
 
 def ingest(df: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
     """Batch ingest of uploads: (stored rows with ``is_charging``, rejected rows with reason)."""
-    accepted, rejected = split_payloads(df)
-    # The flag reads the accepted rows twice, so they are parsed once and kept without their bodies.
-    return to_stored(reuse(accepted), **kwargs), rejected
+    # Several branches read the parsed rows, so each body is parsed once. Only refused ones are kept.
+    refused_body = F.when(F.col("reject_reason").isNotNull(), F.col("body"))
+    accepted, rejected = _by_outcome(reuse(parse_payloads(df).withColumn("body", refused_body)))
+    return to_stored(accepted, **kwargs), rejected
