@@ -173,7 +173,9 @@ def _cut_out(windows: Windows, index: Index) -> Callable:
                 end = begin + n + windows.length - 1
                 low, high = (starts[begin], ends[end - 1]) if windows.words else (begin, end)
                 if split.any():
-                    k = np.where(split, tx.Fingerprints(tx.BYTE_CODES[data]).of(low, high).view(np.int64), k)
+                    # Of words, only the words count and not the white space between them.
+                    codes = tx.word_codes(data, starts, ends) if windows.words else tx.BYTE_CODES[data]
+                    k = np.where(split, tx.Fingerprints(codes).of(begin, end).view(np.int64), k)
                     # A window that this piece of the corpus has earlier is settled now: it goes as its own repeat.
                     repeat, _ = _sift(k, k, doc, a, windows.across)
                     gone = repeat & split

@@ -21,6 +21,8 @@ def rows():
     texts = [" ".join(some(80)) for _ in range(30)]
     texts += [" ".join(some(9) + passage[rng.randrange(20) :] + some(7)) for _ in range(25)]
     texts += ["\n".join(some(3) + other[: rng.randrange(18, 26)] + some(3) + other) + " " for _ in range(25)]
+    # One passage wrapped in several ways, between different words.
+    texts += [" ".join(some(9)) + gap + gap.join(passage) + gap + " ".join(some(7)) for gap in [" ", "\n", "  ", "\t"] * 3]
     texts += [texts[3]] * 5 + [texts[40] + " x"] * 3 + ["a " * 90, " a" * 70, "b" * 300, "b" * 49, "", "  \n", "one"]
     ids = list(range(len(texts)))
     rng.shuffle(ids)
