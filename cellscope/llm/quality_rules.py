@@ -99,13 +99,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 # Scales on which the statistics of good text are close to normal, and the least spread
-# of each: in a group without symbols, say, one stray symbol makes no outlier.
+# of each: in a group without symbols, say, one stray symbol makes no outlier. Good texts differ
+# widely in length, and some say a passage twice, so these two spreads are wider.
 FEATURES = {
-    "log1p(n_words)": 0.3,
+    "log1p(n_words)": 0.8,
     "word_chars / greatest(n_words, 1)": 0.5,
     "sqrt(n_symbols / greatest(n_words, 1))": 0.1,
     "sqrt(n_dup_lines / greatest(n_words, 1))": 0.1,
-    "sqrt(n_repeat_words / greatest(n_words, 1))": 0.1,
+    "sqrt(n_repeat_words / greatest(n_words, 1))": 0.2,
 }
 _SIZE = len(FEATURES)
 _PAIRS = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
@@ -155,7 +156,7 @@ def reject_outliers(
     max_repeat_pct: int = 30,
     share: float = 0.75,
     steps: int = 4,
-    max_distance: float = 150.0,
+    max_distance: float = 60.0,
 ) -> DataFrame:
     """Judge every text by fixed limits and by its distance from its language and source.
 

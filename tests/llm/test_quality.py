@@ -32,3 +32,16 @@ def test_rules_count_and_judge(spark):
     assert got[1002].n_repeat_words == 72 and got[1002].base_failed
     assert not got[1003].base_failed and not got[1003].kept
     assert all(r.kept for i, r in got.items() if i < 1000)
+
+
+def test_symbols_among_words_are_rejected_but_not_length_or_a_passage_said_twice(spark):
+    # All made up: junk has a symbol on every third to sixth word.
+    good = [r for r in texts(300, 2) if r[0] % 3]
+    words = " ".join(r[1] for r in good).split()
+    junk = {2000 + n: [w + "#" * (i % n == 0) for i, w in enumerate(words[:60])] for n in (3, 4, 5, 6)}
+    fine = {3000: words[:600], 3001: words[:20], 3002: words[:70] + words[:9]}
+    rows = good + [(i, " ".join(w), "en", "a", 0) for i, w in (junk | fine).items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words long")
+    got = {r.doc_id: r for r in quality_rules.reject_outliers(table).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == set(junk)
