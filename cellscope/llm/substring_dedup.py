@@ -1,7 +1,7 @@
-"""Removing passages that repeat earlier text, found with suffix trees partitioned by prefix.
+"""Removing passages that repeat earlier text, found with partitioned suffix trees.
 
-The suffixes that may repeat are split into groups that fit in memory by a prefix of
-theirs, which is longer where a group would be large (see ``repeats``). For each group a tree is
+The suffixes that may repeat are split into groups by the smallest anchor in their first ``length`` words,
+and where a group would be large, by all of these words (see ``repeats``). For each group a tree is
 built from the top: the suffixes at a node part by their next words, and a suffix that is alone
 ends in a leaf. The nodes that are left at full depth are the repeated passages.
 """
