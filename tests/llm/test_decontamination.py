@@ -40,3 +40,17 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert decontamination.find_items(docs, items).count() == 0
     assert decontamination.find_items(items.withColumnRenamed("item_id", "doc_id"), items.limit(0)).count() == 0
+
+
+def test_never_misses_items_of_one_or_two_shingles(spark):
+    rng = random.Random(5)
+    some = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    items = {i: some(5 + i % 2) for i in range(800)}
+    docs = [(i, " ".join(some(i % 4) + words + some(60))) for i, words in items.items()]
+    # Half of an item's shingles are too few.
+    docs.append((900, " ".join(some(30) + items[1][:5] + some(30))))
+    rows = [(i, " ".join(w)) for i, w in items.items()]
+    got = decontamination.find_items(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(rows, "item_id long, text string")
+    ).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(800)]
