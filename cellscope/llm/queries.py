@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from cellscope.llm import (
     decontamination,
+    fill_in_middle,
     html_text,
     minhash_dedup,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     substring_dedup,
@@ -20,6 +22,7 @@ from cellscope.llm import (
     tokens,
     warc,
 )
+from cellscope.session import job_dir
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -95,3 +98,33 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """The place of every document in training sequences of 2,048 to 8,192 tokens."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return packing.pack(tokens.count_tokens(docs, tokenizer()))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: how many, the one with most repeats, and digests of all and of what they leave."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # Runs come by start and period, so the first of equals stays.
+    best = F.expr(
+        "reduce(runs, cast(null as struct<start: bigint, length: bigint, period: bigint>), (best, r) -> "
+        "if(best is null or r.length * best.period > best.length * r.period, r, best))"
+    )
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def middle_filling(spark: SparkSession, base: str) -> DataFrame:
+    """Rearrange half of the documents for fill-in-the-middle training; digests of the new texts and of the way back."""
+    docs = _table(spark, base, "documents").select("doc_id", "text", fill_in_middle.has_mark().alias("marked"))
+    folder = job_dir(spark, "frames")
+    fill_in_middle.store_frames(docs).write.parquet(folder)
+    moved = fill_in_middle.rearrange(fill_in_middle.choose_cuts(spark.read.parquet(folder)))
+    return fill_in_middle.digests(moved).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
