@@ -14,6 +14,7 @@ from cellscope.llm import (
     minhash_dedup,
     packing,
     periodic_runs,
+    pitman_yor,
     quality_classifier,
     quality_rules,
     substring_dedup,
@@ -128,3 +129,12 @@ def middle_filling(spark: SparkSession, base: str) -> DataFrame:
     return fill_in_middle.digests(moved).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
     )
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document is under a language model learned from nine tenths of them."""
+    tenth = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = _table(spark, base, "documents").select("doc_id", "text", (~tenth).alias("learn"))
+    return pitman_yor.score(docs).select(
+        "doc_id", tenth.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
