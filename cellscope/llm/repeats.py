@@ -70,10 +70,15 @@ def _stretches(windows: Windows, letters: np.ndarray, firsts: np.ndarray) -> tup
     if count <= 0:
         return (np.zeros(0, tx.U), np.zeros(0, tx.U), *[np.zeros(0, np.int64)] * 3)
     marks = tx.Fingerprints(letters if windows.words else tx.BYTE_CODES[letters])
-    least = _smallest(marks.runs(windows.anchor), windows.length - windows.anchor + 1)[:count]
+    anchors = marks.runs(windows.anchor)
+    least = _smallest(anchors, windows.length - windows.anchor + 1)[:count]
     owner = tx.owners(firsts)
     new = np.ones(count, bool)
     new[1:] = (least[1:] != least[:-1]) | (owner[1:count] != owner[: count - 1])
+    if not windows.across:
+        # A window that loses its anchor and finds an equal one further on begins a stretch of its own, so that text
+        # that repeats itself without a break is more than one stretch.
+        new[1:] |= anchors[: count - 1] == least[:-1]
     starts = np.flatnonzero(new)
     ends = np.minimum(np.append(starts[1:], count), firsts[owner[starts] + 1] - windows.length + 1)
     starts, ends = starts[ends > starts], ends[ends > starts]

@@ -55,6 +55,13 @@ def test_words(spark, rows, monkeypatch, crowd, limit):
     assert [r.text for r in got if r.doc_id is None] == [rows[0][1]]
 
 
+@pytest.mark.parametrize("text", ["Und " * 90, "a b " * 40 + "c", "one two three four five six seven " * 9, "x " * 19 + "x", "x " * 21])
+def test_text_that_repeats_only_itself(spark, text):
+    rows = [(5, text, None), (6, "nothing of this kind " + " ".join(map(str, range(40))), None)]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, DDL)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, WORD.findall(r.text)) for r in got} == expected_words(rows, 20)
+
+
 @pytest.mark.parametrize("crowd,limit", [(16, 50_000), (1, 2)])
 def test_bytes(spark, rows, monkeypatch, crowd, limit):
     monkeypatch.setattr(repeats, "CROWD", crowd)
