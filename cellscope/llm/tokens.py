@@ -113,14 +113,18 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
-        for batch in batches:
-            counts = [np.zeros(0, np.int64)]
-            for _, data, offsets in tx.text_slices(batch.column("text"), 1 << 22):
-                numbers, firsts = own.pieces(data, offsets)
-                sums = np.concatenate([[0], np.cumsum(own.ends[numbers + 1] - own.ends[numbers])])
-                counts.append(np.diff(sums[firsts]) + 1)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(np.concatenate(counts))], names=[*names, "n_tokens"]
-            )
+        try:
+            for batch in batches:
+                counts = [np.zeros(0, np.int64)]
+                for _, data, offsets in tx.text_slices(batch.column("text"), 1 << 22):
+                    numbers, firsts = own.pieces(data, offsets)
+                    sums = np.concatenate([[0], np.cumsum(own.ends[numbers + 1] - own.ends[numbers])])
+                    counts.append(np.diff(sums[firsts]) + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(n) for n in names), pa.array(np.concatenate(counts))], names=[*names, "n_tokens"]
+                )
+        finally:
+            # The worker may go on with other work that needs the memory.
+            own.forget()
 
     return docs.mapInArrow(run, StructType([docs.schema[n] for n in names]).add("n_tokens", LongType()))
