@@ -21,8 +21,10 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the documents that are good with a probability of at least 0.3."""
     labels = _table(spark, base, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = quality_classifier.score(docs, quality_classifier.fit(docs, labels))
-    return scored.filter("score >= 0.3").select(*docs.columns)
+    # A score that the documents bring along is put aside meanwhile.
+    aside = docs.withColumnsRenamed({"score": "_own_score"})
+    good = quality_classifier.score(aside, quality_classifier.fit(docs, labels)).filter("score >= 0.3")
+    return good.drop("score").withColumnsRenamed({"_own_score": "score"}).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -34,7 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages of 40 words and more that an earlier document has; documents that are nothing else go."""
     cut = substring_dedup.remove_repeats(docs, length=40, anchor=15).filter("n_removed = 0 or n_removed < n_words")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
