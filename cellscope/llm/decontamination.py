@@ -162,8 +162,8 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 5, containment: f
     """
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "decontamination")
     lower = F.lower("text").alias("text")
-    items.filter("item_id is not null").select("item_id", lower).mapInArrow(
-        _item_keys(width),
+    items.filter("item_id is not null").select("item_id", lower).mapInArrow(tx.frees_memory(
+        _item_keys(width)),
         f"item_id {items.schema['item_id'].dataType.simpleString()}, part long, keys array<long>, item_shingles array<long>",
     ).write.parquet(f"{folder}/items")
     wanted = spark.read.parquet(f"{folder}/items")
@@ -173,8 +173,8 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 5, containment: f
     if (n := keys.count()) <= MOST_KEYS:
         listed = keys.select("key").distinct().toArrow().column("key").to_numpy().view(tx.U) if n else np.zeros(0, tx.U)
         known = spark.sparkContext.broadcast(np.sort(listed))
-    docs.filter("doc_id is not null").select("doc_id", lower).mapInArrow(
-        _stretches(width, parts, known),
+    docs.filter("doc_id is not null").select("doc_id", lower).mapInArrow(tx.frees_memory(
+        _stretches(width, parts, known)),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, keys array<long>, shingles array<long>",
     ).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches").withColumn("stretch", F.xxhash64("doc_id", "shingles"))

@@ -146,8 +146,8 @@ def near_duplicates(
     spark = docs.sparkSession
     folder = job_dir(spark, "near-duplicates")
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    docs.mapInArrow(
-        _signatures(width, collections, rows),
+    docs.mapInArrow(tx.frees_memory(
+        _signatures(width, collections, rows)),
         "doc_id long, n_shingles long, print1 long, print2 long, bands array<long>",
     ).write.parquet(f"{folder}/signatures")
     signatures = spark.read.parquet(f"{folder}/signatures")
@@ -161,10 +161,10 @@ def near_duplicates(
     classes = spark.read.parquet(f"{folder}/classes")
     met = (
         classes.select(F.col("first_id").alias("doc_id"), "bands")
-        .mapInArrow(_tables, "key long, a long, b long")
+        .mapInArrow(tx.frees_memory(_tables), "key long, a long, b long")
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(_meet, "a long, b long")
+        .mapInArrow(tx.frees_memory(_meet), "a long, b long")
     )
     loose = connected_components(met)
     # Each text of a group in n blocks goes to every pair of blocks that its own is part of.
@@ -203,10 +203,10 @@ def near_duplicates(
     links = (
         docs.join(placed.hint("merge"), docs["doc_id"] == placed["node"])
         .select("key", "doc_id", "text")
-        .mapInArrow(shingled, "key long, doc_id long, shingles binary")
+        .mapInArrow(tx.frees_memory(shingled), "key long, doc_id long, shingles binary")
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(linked, "a long, b long")
+        .mapInArrow(tx.frees_memory(linked), "a long, b long")
     )
     groups = connected_components(links)
     classes = classes.join(groups, classes["first_id"] == groups["node"], "left").select(

@@ -99,5 +99,5 @@ def pack(
     return (
         spread(docs.withColumn("pack_group", group), "pack_group")
         .sortWithinPartitions("pack_group")
-        .mapInArrow(placed, PLACES)
+        .mapInArrow(tx.frees_memory(placed), PLACES)
     )

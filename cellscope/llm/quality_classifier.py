@@ -150,7 +150,7 @@ def fit(
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
         .select("label", "text")
-        .mapInArrow(_feature_rows, "label int, features array<int>")
+        .mapInArrow(tx.frees_memory(_feature_rows), "label int, features array<int>")
         .toArrow()
     )
     y = np.where(rows.column("label").to_numpy() > 0, 1, -1)
@@ -194,4 +194,4 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
             )
 
     schema = StructType([f for f in docs.schema if f.name != "score"]).add("score", DoubleType())
-    return docs.mapInArrow(scored, schema)
+    return docs.mapInArrow(tx.frees_memory(scored), schema)

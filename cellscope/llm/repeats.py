@@ -232,10 +232,10 @@ def find_repeats(docs: DataFrame, windows: Windows, index: Index, group_limit: i
     folder = job_dir(spark, "repeats")
     (
         docs.filter("doc_id is not null and text is not null")
-        .mapInArrow(_file_stretches(windows), STRETCH)
+        .mapInArrow(tx.frees_memory(_file_stretches(windows)), STRETCH)
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(_settle(windows), STRETCH)
+        .mapInArrow(tx.frees_memory(_settle(windows)), STRETCH)
         .drop("span")
         .write.parquet(f"{folder}/stretches")
     )
@@ -249,10 +249,10 @@ def find_repeats(docs: DataFrame, windows: Windows, index: Index, group_limit: i
     )
     compared = (
         docs.join(wanted, "doc_id")
-        .mapInArrow(_cut_out(windows, index), TEXTS)
+        .mapInArrow(tx.frees_memory(_cut_out(windows, index)), TEXTS)
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(_compare(windows, index), "doc_id long, at int, size int")
+        .mapInArrow(tx.frees_memory(_compare(windows, index)), "doc_id long, at int, size int")
     )
     return (
         stretches.filter(F.col("state") == REPEAT)

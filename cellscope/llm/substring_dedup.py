@@ -77,4 +77,4 @@ def remove_repeats(docs: DataFrame, length: int = 20, anchor: int = 10) -> DataF
         schema = schema.add(name, LongType())
     found = found.withColumnsRenamed({"doc_id": "repeats_doc_id", "found": "repeats_found"})
     joined = docs.select(*names).join(found, docs["doc_id"] == found["repeats_doc_id"], "left").drop("repeats_doc_id")
-    return joined.mapInArrow(cut, schema)
+    return joined.mapInArrow(tx.frees_memory(cut), schema)

@@ -8,7 +8,8 @@ costs the same, however long it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,24 @@ class Fingerprints:
         return mix((self.sums[length:] - self.sums[:n]) * _power(-1, n))
 
 
+def frees_memory(run: Callable) -> Callable:
+    """Let a function over Arrow batches give its memory back at the end of each task.
+
+    Workers serve many tasks, and without this they keep what the largest one needed.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return task
+
+
 def text_slices(column: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, bytes and offsets of consecutive pieces of a string column.
 

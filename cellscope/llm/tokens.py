@@ -127,4 +127,4 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
             # The worker may go on with other work that needs the memory.
             own.forget()
 
-    return docs.mapInArrow(run, StructType([docs.schema[n] for n in names]).add("n_tokens", LongType()))
+    return docs.mapInArrow(tx.frees_memory(run), StructType([docs.schema[n] for n in names]).add("n_tokens", LongType()))
