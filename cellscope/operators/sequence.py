@@ -70,6 +70,7 @@ def ordered_scan(
     last_valid: Mapping[str, Column] | None = None,
     repartition: bool = True,
     keep_chunk: bool = False,
+    backwards: bool = False,
 ) -> DataFrame:
     """Add running, per-device ordered columns to ``df``.
 
@@ -86,6 +87,10 @@ def ordered_scan(
       value, its copies); NULL inputs count as 0.
     * ``max_before``: maximum over strictly earlier rows.
     * ``last_valid``: the last non-null value up to and including the row.
+
+    With ``backwards`` the scan runs from the latest row to the earliest, so that
+    "earlier" means later in ``order``: ``last_valid`` then gives the next non-null
+    value at or after each row, and ``prev`` the row after it.
     """
     prev = dict(prev or {})
     running_sum = dict(running_sum or {})
@@ -93,6 +98,10 @@ def ordered_scan(
     last_valid = dict(last_valid or {})
     if by_value and len(order) != 1:
         raise ValueError("by_value scans take exactly one order column")
+    if by_value and backwards:
+        raise ValueError("by_value scans run forwards only")
+    along = F.desc if backwards else F.asc
+    newest = F.min if backwards else F.max
 
     inputs = {}
     for kind, spec in (("p", prev), ("s", running_sum), ("m", max_before), ("l", last_valid)):
@@ -102,7 +111,7 @@ def ordered_scan(
     if repartition:
         base = base.repartition(key, CHUNK)
 
-    w = Window.partitionBy(key, CHUNK).orderBy(*order)
+    w = Window.partitionBy(key, CHUNK).orderBy(*[along(c) for c in order])
     if by_value:
         before = w.rangeBetween(UNBOUNDED, -1)
         upto = w.rangeBetween(UNBOUNDED, 0)
@@ -116,7 +125,7 @@ def ordered_scan(
     if prev:
         scanned_cols["_first"] = F.count(F.lit(1)).over(before) == 0
         aggs.append(
-            F.max(F.struct(*ordfields, *[F.col(f"_p_{o}").alias(o) for o in prev])).alias("_b_last")
+            newest(F.struct(*ordfields, *[F.col(f"_p_{o}").alias(o) for o in prev])).alias("_b_last")
         )
     for o in prev:
         v = F.col(f"_p_{o}")
@@ -130,9 +139,9 @@ def ordered_scan(
     for o in last_valid:
         v = F.col(f"_l_{o}")
         scanned_cols[f"_il_{o}"] = F.last(v, ignorenulls=True).over(upto)
-        aggs.append(F.max(F.when(v.isNotNull(), F.struct(*ordfields, v.alias("v")))).alias(f"_bl_{o}"))
+        aggs.append(newest(F.when(v.isNotNull(), F.struct(*ordfields, v.alias("v")))).alias(f"_bl_{o}"))
 
-    wc = Window.partitionBy(key).orderBy(CHUNK)
+    wc = Window.partitionBy(key).orderBy(along(CHUNK))
     earlier = wc.rowsBetween(UNBOUNDED, -1)
     bound_cols = [F.col(key), F.col(CHUNK)]
     if prev:

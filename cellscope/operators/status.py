@@ -41,6 +41,27 @@ def history(df: DataFrame, *, chunk_seconds: int = 600, position: str = "positio
     )
 
 
+def polled_feed(df: DataFrame, *, arrived: str = "received_at", seconds: int = 5, chunk_seconds: int = 3600) -> DataFrame:
+    """What a dashboard appends that polls each device's newest stored row every ``seconds`` seconds.
+
+    A row can be polled from the first full step after its arrival. A poll returns the device's newest row by
+    (ts, seq), and the dashboard appends it if it is strictly later than all it holds. So only the newest row of each
+    step can appear, and it does if it beats every row of the steps before: no poll has to be listed. Adds
+    ``polled_at``; rows without an arrival or sample time are never returned.
+    """
+    step = seconds * 1_000_000
+    slot = F.expr(f"timestamp_micros(-(-unix_micros(`{arrived}`) - pmod(-unix_micros(`{arrived}`), {step})))")
+    values = [c for c in df.columns if c not in (DEVICE, arrived)]
+    newest = (
+        df.filter(F.col(arrived).isNotNull() & F.col("ts").isNotNull())
+        .groupBy(DEVICE, slot.alias("polled_at"))
+        .agg(F.max(F.struct(F.col("ts").alias("_ts"), F.col("seq").alias("_seq"), *values)).alias("_row"))
+        .select(DEVICE, "polled_at", *[F.col(f"_row.{c}") for c in values])
+    )
+    scanned = ordered_scan(newest, ["polled_at"], time_chunk("polled_at", chunk_seconds), max_before={"_held": F.col("ts")})
+    return scanned.filter(F.col("_held").isNull() | (F.col("ts") > F.col("_held"))).drop("_held")
+
+
 def late_arrivals(df: DataFrame, *, chunk_size: int = 65536) -> DataFrame:
     """Rows that arrived after a newer row of the same device, with the lateness in seconds."""
     scanned = ordered_scan(

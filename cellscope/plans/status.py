@@ -9,6 +9,7 @@ from cellscope.operators import status as ST
 from cellscope.operators.charging import charging_flag as server_flag
 from cellscope.operators.charging import latest_charging_flag
 from cellscope.operators.features import as_timestamp
+from cellscope.operators.ingest import parse_payloads
 from cellscope.operators.sequence import ordered_scan, seq_chunk, time_chunk
 from cellscope.schema import READING_COLUMNS
 from cellscope.sources import tables
@@ -267,6 +268,18 @@ def append_if_newer(spark: SparkSession, base: str, loaded_at=LOADED_AT) -> Data
     return append_if_newer_rows(held, readings)
 
 
+def dashboard_poll_feed(spark: SparkSession, base: str, seconds: int = 5) -> DataFrame:
+    """What a dashboard shows that polls every ``seconds`` seconds while the uploads come in.
+
+    Uploads are stored as ingest accepts them, each when it is received.
+    """
+    parsed = parse_payloads(tables.landing_payloads(spark, base)).filter(F.col("reject_reason").isNull())
+    stored = parsed.select("device_id", "received_at", *[c for c in READING_COLUMNS if c != "device_id"])
+    return ST.polled_feed(stored, seconds=seconds).select(
+        "device_id", "polled_at", *[c for c in READING_COLUMNS if c != "device_id"]
+    )
+
+
 # --- reference SQL (DuckDB or any engine with window frames), used by the tests --------------
 
 LATEST_READING_SQL = """

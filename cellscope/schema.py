@@ -93,3 +93,18 @@ CONDITIONED = T.StructType(
 # The forecaster's five measured columns, keyed by device and arrival order.
 READING_COLUMNS = ["device_id", "seq", "ts", "voltage", "soc", "temperature", "current_ma"]
 PLACEHOLDERS = ["charging_current", "discharging_current", "battery_health", "cycle_count"]
+
+# One history of all sources: which one a reading came from, and how many rows told of it.
+UNIFIED = T.StructType(
+    [
+        T.StructField("device_id", T.LongType(), True),
+        T.StructField("ts", T.TimestampType(), True),
+        T.StructField("source", T.StringType(), True),
+        T.StructField("seq", T.LongType(), True),
+        T.StructField("voltage", T.DoubleType(), True),
+        T.StructField("soc", T.DoubleType(), True),
+        T.StructField("temperature", T.DoubleType(), True),
+        T.StructField("current_ma", T.DoubleType(), True),
+        T.StructField("copies", T.LongType(), True),
+    ]
+)
