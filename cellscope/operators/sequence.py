@@ -117,7 +117,8 @@ def ordered_scan(
         upto = w.rangeBetween(UNBOUNDED, 0)
     else:
         before = w.rowsBetween(UNBOUNDED, -1)
-        upto = w.rowsBetween(UNBOUNDED, 0)
+        # Looking back from the end, what a copy of the row carries is found too.
+        upto = w.rangeBetween(UNBOUNDED, Window.currentRow) if backwards else w.rowsBetween(UNBOUNDED, 0)
     ordfields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
 
     scanned_cols = {}

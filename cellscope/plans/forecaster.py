@@ -432,16 +432,16 @@ def score_training_rows(spark: SparkSession, base: str, as_of=AS_OF, days: int =
     return out.select("device_id", "seq", "regime", "is_test", "label", "prediction")
 
 
-def forecast_backtest(
+def backtest(
     spark: SparkSession,
-    base: str,
+    readings: DataFrame,
     first_day: str = "2026-03-02",
     last_day: str = "2026-03-15",
     days: int = DAYS,
     max_iter: int = 100,
     parallel: int = 4,
 ) -> DataFrame:
-    """The forecaster as of every UTC midnight from ``first_day`` to ``last_day``.
+    """The forecaster over ``readings`` as of every UTC midnight from ``first_day`` to ``last_day``.
 
     Each run sees only the rows sampled before its ``as_of`` (the table as it
     stood then), fits its own models and forecasts from each device's latest
@@ -452,7 +452,6 @@ def forecast_backtest(
     from concurrent.futures import ThreadPoolExecutor
 
     out = job_dir(spark, "forecast_backtest")
-    readings = tables.readings(spark, base)
     start = dt.datetime.fromisoformat(first_day)
     stop = dt.datetime.fromisoformat(last_day)
     as_ofs = [start + dt.timedelta(days=k) for k in range((stop - start).days + 1)]
@@ -469,6 +468,11 @@ def forecast_backtest(
     return spark.read.parquet(out).select("as_of", *FORECAST_COLUMNS)
 
 
+def forecast_backtest(spark: SparkSession, base: str, **settings) -> DataFrame:
+    """The fleet's forecasts as of each midnight of the recorded span; ``backtest`` lists the settings."""
+    return backtest(spark, tables.readings(spark, base), **settings)
+
+
 # --- reference SQL (DuckDB or any engine with window frames), used by the tests --------------
 
 RECENT_READINGS_SQL = """

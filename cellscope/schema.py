@@ -92,6 +92,7 @@ CONDITIONED = T.StructType(
 
 # The forecaster's five measured columns, keyed by device and arrival order.
 READING_COLUMNS = ["device_id", "seq", "ts", "voltage", "soc", "temperature", "current_ma"]
+READINGS = T.StructType([TELEMETRY[c] for c in READING_COLUMNS])
 PLACEHOLDERS = ["charging_current", "discharging_current", "battery_health", "cycle_count"]
 
 # One history of all sources: which one a reading came from, and how many rows told of it.

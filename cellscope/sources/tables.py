@@ -41,6 +41,11 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
     return battery_readings(spark, base).select(*S.READING_COLUMNS)
 
 
+def cycler_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Cells on endurance cyclers, logged until they are full or empty."""
+    return _read(spark, base, "cycler_readings", S.READINGS)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin rows over the cluster's cores when the scan yields fewer splits.
 
