@@ -34,6 +34,7 @@ INVALID_TS = "Invalid timestamp"
 REASONS = [MISSING_BODY, MALFORMED, MISSING_FIELDS, INVALID_TS]
 
 ISO_8601 = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+WITHOUT_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:?\d{2})?$"
 LEADING_NUMBER = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)"
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 # Largest time value a JavaScript Date accepts, in milliseconds.
@@ -85,7 +86,9 @@ def _timestamp(v: Column) -> Column:
     kind = _kind(v)
     text = _get(v, "$", "string")
     millis = _get(v, "$", "double")
-    from_text = F.when(text.rlike(ISO_8601), F.trim(text).try_cast("timestamp"))
+    # Spark reads times with seconds only.
+    full = F.regexp_replace(text, WITHOUT_SECONDS, "$1:00$2")
+    from_text = F.when(text.rlike(ISO_8601), F.trim(full).try_cast("timestamp"))
     from_millis = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(millis.cast("long")))
     return F.when(kind == "STRING", from_text).when(kind.rlike(NUMERIC_TYPE), from_millis)
 
@@ -122,14 +125,14 @@ def parse_payloads(df: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (NULL when accepted) and the normalised columns."""
     body = F.col("body")
     shaped = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
-    # The parser ignores what follows an object. Inside another one, trailing text either breaks
-    # the syntax, ends the outer object before its second key, or adds a third.
-    wrapped = F.call_function("try_parse_json", F.concat(F.lit('{"__body":'), body, F.lit(',"__end":1}')))
+    # The parser ignores what follows a value. So the body is read as the first of two array elements, of which the second
+    # is the body's own hash: text after the object either breaks the syntax, adds an element or takes the hash's place.
+    mark = F.xxhash64(body)
+    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
     whole = _bound(
         F.when(shaped, wrapped),
         lambda w: F.when(
-            (F.size(_get(w, "$", "map<string,variant>")) == 2) & _get(w, "$.__end", "variant").isNotNull(),
-            _get(w, "$.__body", "variant"),
+            (F.size(_get(w, "$", "array<variant>")) == 2) & (_get(w, "$[1]", "bigint") == mark), _get(w, "$[0]", "variant")
         ),
     )
     parsed = _bound(whole, lambda v: _parse_object(v, body))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.columns import with_fixed_text
-from cellscope.operators.sequence import DEVICE, ordered_scan, seq_chunk, time_chunk
+from cellscope.functions.columns import CAPACITY_MAH, cap_above, finite_or_null, with_fixed_text
+from cellscope.operators.sequence import DEVICE, ordered_scan, reuse, seq_chunk, time_chunk
 
 
 def latest(df: DataFrame) -> DataFrame:
@@ -105,3 +105,46 @@ def status_panel(df: DataFrame, fill_width: float = 46.0) -> DataFrame:
         "low_battery",
         F.coalesce(F.col("is_charging"), F.lit(False)).alias("charging"),
     )
+
+
+def ranked(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:
+    """Add each row's place in the order of all rows, from 1, without gathering them in one task.
+
+    Spark deals the rows out by ranges of the order. Each range is ranked by itself and starts after the rows of
+    the ranges before it; only the ranges' row counts reach the driver. Rows with equal values keep no fixed order.
+    """
+    dealt = reuse(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before, starts = 0, []
+    for row in dealt.groupBy("_range").count().orderBy("_range").collect():
+        starts += [F.lit(row["_range"]), F.lit(before).cast("long")]
+        before += row["count"]
+    if not starts:
+        return dealt.drop("_range").withColumn(name, F.lit(0).cast("long"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return dealt.withColumn(name, F.create_map(*starts)[F.col("_range")] + place).drop("_range")
+
+
+def battery_health(
+    df: DataFrame, *, rated_mah: float = CAPACITY_MAH, max_pause: float = 12.0, max_step: float = 0.05, chunk_seconds: int = 600
+) -> DataFrame:
+    """Each device's real capacity, from the charge that its current moved and the SoC that this changed.
+
+    Only steady steps count: readings at most ``max_pause`` seconds apart, both with SoC and at most ``max_step`` apart in it, and a
+    current at the later one. Copies count once. A device whose steps moved less than 1% of SoC gets no capacity.
+    """
+    scanned = ordered_scan(
+        df.withColumn("_soc", cap_above(finite_or_null("soc"), 100.0)), ["ts", "seq"], time_chunk("ts", chunk_seconds),
+        prev={"_before": F.struct("ts", "seq", "_soc")},
+    )
+    seconds = (F.unix_micros("ts") - F.unix_micros("_before.ts")) / F.lit(1e6)
+    change = F.col("_soc") - F.col("_before._soc")
+    current = finite_or_null("current_ma")
+    copy = (F.col("_before.ts") == F.col("ts")) & (F.col("_before.seq") == F.col("seq"))
+    step = ~copy & (seconds <= max_pause) & (F.abs(change) <= max_step) & (current != 0)
+    sums = scanned.groupBy(DEVICE).agg(
+        F.count(F.when(step, 1)).alias("steps"),
+        F.coalesce(F.sum(F.when(step, F.abs(current) * seconds)) / 3600, F.lit(0.0)).alias("moved_mah"),
+        F.round(F.coalesce(F.sum(F.when(step, F.when(current < 0, -change).otherwise(change))), F.lit(0.0)), 2).alias("moved_soc"),
+    )
+    capacity = F.when(F.col("moved_soc") >= 1, F.col("moved_mah") * 100 / F.col("moved_soc"))
+    return sums.withColumn("capacity_mah", capacity).withColumn("battery_health", F.col("capacity_mah") / rated_mah * 100)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from cellscope.functions.columns import cap_above, duration_text, rated_slope, regime
 from cellscope.operators import features as FE
 from cellscope.operators import models as M
+from cellscope.operators.ingest import split_payloads
 from cellscope.operators.sequence import reuse
 from cellscope.operators.status import latest
+from cellscope.schema import READING_COLUMNS
 from cellscope.session import job_dir
 from cellscope.sources import saved_models, tables
 
@@ -26,6 +28,8 @@ TO_FULL = "Time to Full Charge"
 TO_EMPTY = "Time to Full Discharge"
 NO_PREDICTION = "No prediction available (insufficient data)"
 
+SLOPE_STATS, FILL_MEANS = "slope_stats", "fill_means"
+
 FORECAST_COLUMNS = [
     "device_id", "ts", "voltage", "soc", "temperature", "current_ma", "prediction_type", "predicted_seconds",
     "predicted_time",
@@ -353,6 +357,25 @@ def forecast_type_counts(spark: SparkSession, base: str, as_of=AS_OF, days: int
     )
 
 
+def predict_rows(latest_rows: DataFrame, stats: DataFrame, models: dict, means: DataFrame) -> DataFrame:
+    """One forecast per latest row, from the regimes' slope statistics, models and fill means."""
+    rows = latest_feature_rows(latest_rows, stats).withColumn("prediction_type", prediction_kind())
+    # Report the reading as stored, not the filled features.
+    stored = ["voltage", "soc", "temperature"]
+    filled = M.impute(rows.withColumns({f"_own_{c}": F.col(c) for c in stored}), means)
+    complete, none = F.col("prediction_type") == COMPLETE, F.col("prediction_type") == NO_PREDICTION
+    parts = [filled.filter(complete | none).withColumn("prediction", F.when(complete, F.lit(0.0)))]
+    for name, kind in (("charging", TO_FULL), ("discharging", TO_EMPTY)):
+        if name in models:
+            parts.append(M.predict(models[name], filled.filter(F.col("prediction_type") == kind)))
+    columns = [F.col(f"_own_{c}").alias(c) if c in stored else F.col(c) for c in READING_COLUMNS]
+    out = None
+    for part in parts:
+        part = part.select(*columns, "prediction_type", F.col("prediction").alias("predicted_seconds"))
+        out = part if out is None else out.unionByName(part)
+    return out.withColumn("predicted_time", duration_text("predicted_seconds"))
+
+
 def forecast(
     spark: SparkSession,
     readings: DataFrame,
@@ -375,28 +398,12 @@ def forecast(
     training = reuse(FE.training_sets(feats))
     models, split, means = fit_models(training, key=key, max_iter=max_iter)
     stats = slope_stats(training)
-    rows = latest_feature_rows(latest(readings) if latest_rows is None else latest_rows, stats)
-    rows = rows.withColumn("prediction_type", prediction_kind())
-    filled = M.impute(rows, means)
-    parts = [
-        rows.filter(F.col("prediction_type") == COMPLETE).withColumn("predicted_seconds", F.lit(0.0)),
-        rows.filter(F.col("prediction_type") == NO_PREDICTION).withColumn(
-            "predicted_seconds", F.lit(None).cast("double")
-        ),
-    ]
-    for name, kind in (("charging", TO_FULL), ("discharging", TO_EMPTY)):
-        subset = filled.filter(F.col("prediction_type") == kind)
-        if name in models:
-            parts.append(
-                M.predict(models[name], subset).withColumnRenamed("prediction", "predicted_seconds")
-            )
-    out = parts[0].select(*FORECAST_COLUMNS[:-1])
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*FORECAST_COLUMNS[:-1]))
-    # Report the reading as stored, not the imputed features.
-    stored = ["voltage", "soc", "temperature"]
-    out = out.drop(*stored).join(rows.select("device_id", *stored), "device_id", "left")
-    out = out.withColumn("predicted_time", duration_text("predicted_seconds")).select(*FORECAST_COLUMNS)
+    if key:
+        # A later job may forecast with these and the saved models alone.
+        saved_models.save_table(stats, key, SLOPE_STATS)
+        saved_models.save_table(means, key, FILL_MEANS)
+    rows = latest(readings) if latest_rows is None else latest_rows
+    out = predict_rows(rows, stats, models, means).select(*FORECAST_COLUMNS)
     if with_metrics:
         return out, metrics_table(spark, training, models, split)
     return out
@@ -414,6 +421,32 @@ def forecast_battery(spark: SparkSession, base: str, as_of=AS_OF, days: int = DA
     return spark.read.parquet(f"{out_dir}/forecast")
 
 
+def forecast_from_saved(spark: SparkSession, rows: DataFrame, key: str) -> DataFrame | None:
+    """Forecast each device's newest row with what an earlier run saved under ``key``; None if it saved nothing.
+
+    Nothing is fitted, and other rows do not matter.
+    """
+    stats, means = (saved_models.find_table(spark, key, name) for name in (SLOPE_STATS, FILL_MEANS))
+    if stats is None or means is None:
+        return None
+    found = {name: saved_models.find(spark, key, name) for name in M.REGIMES}
+    return predict_rows(latest(rows), stats, {n: m for n, m in found.items() if m is not None}, means)
+
+
+def forecast_uploads(spark: SparkSession, base: str, as_of=AS_OF, days: int = DAYS, max_iter: int = 100) -> DataFrame:
+    """Each device's newest upload with a forecast by the models that ``forecast_battery`` saved for the stored readings.
+
+    ``forecast_battery`` runs first only if it has not run yet for these readings and settings.
+    """
+    key = model_key(spark, base, as_of, days, max_iter)
+    uploads = split_payloads(tables.landing_payloads(spark, base))[0]
+    result = forecast_from_saved(spark, uploads, key)
+    if result is None:
+        forecast_battery(spark, base, as_of, days, max_iter)
+        result = forecast_from_saved(spark, uploads, key)
+    return result
+
+
 def score_training_rows(spark: SparkSession, base: str, as_of=AS_OF, days: int = DAYS, max_iter: int = 100) -> DataFrame:
     """Apply the saved fleet models to every labelled row, train and hold-out alike.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.operators import status as ST
@@ -38,11 +38,12 @@ def fleet_status(spark: SparkSession, base: str) -> DataFrame:
 def low_battery_devices(spark: SparkSession, base: str) -> DataFrame:
     """Devices whose latest level is below 20%, lowest first (a ranked alert list)."""
     low = fleet_status(spark, base).filter(F.col("low_battery"))
-    # One row per device, ranked by a global order: a report over the devices, not the readings.
-    return low.select(
-        F.row_number().over(Window.orderBy("level", "device_id")).cast("long").alias("rank"),
-        "device_id", "ts", "soc", "level",
-    )
+    return ST.ranked(low, ["level", "device_id"]).select("rank", "device_id", "ts", "soc", "level")
+
+
+def battery_health(spark: SparkSession, base: str) -> DataFrame:
+    """Each battery's measured capacity, and its share of the rated one in percent."""
+    return ST.battery_health(tables.readings(spark, base))
 
 
 def status_panel(spark: SparkSession, base: str) -> DataFrame:
@@ -380,3 +381,21 @@ FROM n
 WHERE state <> 'idle'
 GROUP BY device_id, session, state
 """
+
+BATTERY_HEALTH_SQL = """
+WITH readings AS (
+    SELECT DISTINCT ON (device_id, seq) device_id, seq, ts, least(soc, 100) AS soc, soc IS NULL AS no_soc, current_ma FROM battery_readings
+), steps AS (
+    SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER w) AS us, soc - lag(soc) OVER w AS change,
+           NOT no_soc AND NOT lag(no_soc) OVER w AS known
+    FROM readings WINDOW w AS (PARTITION BY device_id ORDER BY ts, seq)
+), sums AS (
+    SELECT device_id, count(*) FILTER (WHERE ok) AS steps,
+           coalesce(sum(abs(current_ma) * us / 1e6) FILTER (WHERE ok), 0) / 3600 AS moved_mah,
+           round(coalesce(sum(CASE WHEN current_ma < 0 THEN -change ELSE change END) FILTER (WHERE ok), 0), 2) AS moved_soc
+    FROM (SELECT *, coalesce(known AND us <= 12000000 AND abs(change) <= 0.05 AND current_ma <> 0, false) AS ok FROM steps)
+    GROUP BY device_id
+)
+SELECT *, capacity_mah / 2000 * 100 AS battery_health
+FROM (SELECT *, CASE WHEN moved_soc >= 1 THEN 100 * moved_mah / moved_soc END AS capacity_mah FROM sums)
+"""

@@ -1,6 +1,6 @@
-"""Fitted models that a later job can find by what they were fitted on.
+"""Fitted models, and tables that belong to them, for later jobs to find by what they were fitted on.
 
-Each saved model lies in a folder of its own under the shared checkpoint folder. A small
+Each saved model or table lies in a folder of its own under the shared checkpoint folder. A small
 entry beside it names that folder, under a key made from the input files and the settings of
 the fit. Entries are never replaced, so jobs may save at the same time.
 """
@@ -31,21 +31,45 @@ def _entries(spark: SparkSession, key: str, regime: str) -> str:
     return f"{checkpoint_root(spark)}/cellscope/saved_models/{key}/{regime}"
 
 
-def save(model: PipelineModel, spark: SparkSession, key: str, regime: str) -> None:
-    """Save one regime's model, then its entry, so that no half-written model is found."""
-    folder = job_dir(spark, "model")
-    model.save(folder)
+def _publish(spark: SparkSession, key: str, name: str, folder: str) -> None:
+    """Add the entry once the folder is complete, so that nothing half-written is found."""
     entry = spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("saved_at"))
-    entry.write.parquet(f"{_entries(spark, key, regime)}/{uuid.uuid4().hex}")
+    entry.write.parquet(f"{_entries(spark, key, name)}/{uuid.uuid4().hex}")
 
 
-def find(spark: SparkSession, key: str, regime: str) -> PipelineModel | None:
-    """The newest model saved under ``key`` for ``regime``, or None."""
+def _newest(spark: SparkSession, key: str, name: str) -> str | None:
     try:
-        saved = spark.read.schema(ENTRY).option("recursiveFileLookup", True).parquet(_entries(spark, key, regime))
+        saved = spark.read.schema(ENTRY).option("recursiveFileLookup", True).parquet(_entries(spark, key, name))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
     row = saved.orderBy(F.desc("saved_at")).first()
-    return PipelineModel.load(row.folder) if row else None
+    return row.folder if row else None
+
+
+def save(model: PipelineModel, spark: SparkSession, key: str, regime: str) -> None:
+    """Save one regime's model under ``key``."""
+    folder = job_dir(spark, "model")
+    model.save(folder)
+    _publish(spark, key, regime, folder)
+
+
+def find(spark: SparkSession, key: str, regime: str) -> PipelineModel | None:
+    """The newest model saved under ``key`` for ``regime``, or None."""
+    folder = _newest(spark, key, regime)
+    return PipelineModel.load(folder) if folder else None
+
+
+def save_table(table: DataFrame, key: str, name: str) -> None:
+    """Save a table that belongs to the models of ``key``."""
+    spark = table.sparkSession
+    folder = job_dir(spark, "model_table")
+    table.write.parquet(folder)
+    _publish(spark, key, name, folder)
+
+
+def find_table(spark: SparkSession, key: str, name: str) -> DataFrame | None:
+    """The newest table saved under ``key`` and ``name``, or None."""
+    folder = _newest(spark, key, name)
+    return spark.read.parquet(folder) if folder else None

@@ -21,11 +21,18 @@ from cellscope import schema as S
 from cellscope.functions.columns import thermistor_celsius
 from cellscope.operators import ingest as I
 from cellscope.operators import sensors as SN
-from cellscope.operators.status import metric_series
+from cellscope.operators.status import metric_series, status_level
 from cellscope.sources import exports, store
 from cellscope.sources.tables import apply_job_settings
 from cellscope.streaming import state as _state
-from cellscope.streaming.state import CONDITION_STATE, FLAG_STATE, condition_state_update, flag_state_update
+from cellscope.streaming.state import (
+    ALERT_STATE,
+    CONDITION_STATE,
+    FLAG_STATE,
+    alert_state_update,
+    condition_state_update,
+    flag_state_update,
+)
 
 # Ship the state helpers with the query plan, so Python workers need not
 # have this package installed.
@@ -135,6 +142,26 @@ def start_encode_ingest(
     )
 
 
+def start_low_battery_alerts(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, *, low: float = 20.0, trigger: dict | None = None,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Report each upload with which a device's charge level falls below ``low``, once.
+
+    Uploads count in the order they arrive. Refused ones neither raise nor end an alert. Only device, number, time and level
+    of the accepted ones are shuffled.
+    """
+    accepted = I.split_payloads(read_stream(spark, landing, S.PAYLOADS, max_files))[0]
+    alerts = status_level(accepted, low).select("device_id", "seq", "ts", "level").groupBy("device_id").applyInPandasWithState(
+        alert_state_update(low),
+        outputStructType="device_id long, seq long, ts timestamp, level double, previous_level double",
+        stateStructType=ALERT_STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return _writer(alerts, checkpoint, trigger).format("parquet").option("path", output).start()
+
+
 def start_live_feed(
     spark: SparkSession, telemetry: str, output: str, checkpoint: str, *, trigger: dict | None = None,
     max_files: int | None = None,

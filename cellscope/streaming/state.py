@@ -126,3 +126,24 @@ def condition_state_update(max_step: float = 0.05, rise: float = 0.05, drop: flo
         yield out
 
     return update
+
+
+# The last row's number and level.
+ALERT_STATE = T.StructType().add("seq", T.LongType()).add("level", T.DoubleType())
+
+
+def alert_state_update(low: float = 20.0):
+    """The ``applyInPandasWithState`` function that reports when a device's ``level`` falls below ``low``."""
+
+    def update(key, pdfs, state):
+        last_seq, last_level = state.get if state.exists else (None, None)
+        rows = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+        if last_seq is not None:
+            rows = rows[rows["seq"] > last_seq]  # what is left out are copies
+        if len(rows):
+            rows = rows.assign(previous_level=rows["level"].shift(fill_value=np.nan if last_level is None else last_level))
+            state.update((int(rows["seq"].iloc[-1]), float(rows["level"].iloc[-1])))
+            # Before the first row there is no level, which is not below any limit.
+            yield rows[(rows["level"] < low) & ~(rows["previous_level"] < low)]
+
+    return update

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cellscope import schema as S
 from cellscope.operators import models
 from cellscope.operators.charging import charging_flag, latest_charging_flag
 from cellscope.operators.status import latest
@@ -38,6 +39,21 @@ def test_saved_models_are_loaded(spark, ramp, monkeypatch):
     assert first == again and {r.regime for r in first} == {"charging", "discharging"}
 
 
+def test_uploads_are_forecast_without_a_fit(spark, ramp, monkeypatch):
+    # Made-up uploads: device 1 charges, 2 is idle at the end, 3 is unknown to the saved run.
+    body = lambda soc, current: f'{{"timestamp":"2026-03-01T00:20:00Z","voltage":3.9,"soc":{soc},"current":{current}}}'
+    sent = [(1, 1, at(0), body(50, 500)), (1, 2, at(1), body("null", 500)), (2, 1, at(0), body(101, 0)), (3, 1, at(0), body(50, 9)), (3, 2, at(0), "{}")]
+    spark.createDataFrame(sent, S.PAYLOADS).write.parquet(f"{ramp}/landing_payloads.parquet")
+    forecaster.forecast_battery(spark, ramp, as_of="2026-03-02", max_iter=3)
+    monkeypatch.setattr(models, "fit_regime", lambda *a, **k: pytest.fail("fitted again"))
+    run = lambda: forecaster.forecast_uploads(spark, ramp, as_of="2026-03-02", max_iter=3).orderBy("device_id").collect()
+    one, two, three = first = run()
+    assert run() == first
+    assert (one.seq, one.soc, one.prediction_type) == (2, None, forecaster.TO_FULL) and one.predicted_seconds > 0
+    assert (two.soc, two.prediction_type, two.predicted_seconds) == (100.0, forecaster.NO_PREDICTION, None)
+    assert (three.seq, three.prediction_type, three.predicted_time) == (1, forecaster.NO_PREDICTION, None)
+
+
 def test_model_beats_the_mean_and_leaves_no_cache(spark, ramp):
     scored = forecaster.fit_charge_model(spark, ramp, as_of="2026-03-02", max_iter=5)
     error, spread = scored.agg(F.avg((F.col("label") - F.col("prediction")) ** 2), F.var_pop("label")).first()

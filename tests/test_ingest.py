@@ -76,3 +76,18 @@ def test_accepted_plus_rejected_is_input(spark, data_dir):
     assert stored.count() + rejected.count() == uploads.count()
     assert set(r[0] for r in rejected.select("reject_reason").distinct().collect()) <= set(I.REASONS)
     assert stored.filter(F.col("ts").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("time", ["2026-03-01T12:00Z", "2026-03-01 12:00", "2026-03-01T13:00+01:00", "2026-03-01T13:00+0100"])
+def test_times_without_seconds(spark, time):
+    row = parse_one(spark, f'{{"timestamp":"{time}","voltage":3.9,"soc":50}}')
+    assert (row.reject_reason, row.ts) == (None, dt.datetime(2026, 3, 1, 12))
+
+
+GOOD = '{"timestamp":"2026-03-01T12:00:00Z","voltage":3.9,"soc":50}'
+
+
+# Deliberately corrupted bodies: text after the object that would fit whatever the parser puts around it.
+@pytest.mark.parametrize("junk", ['{"a":1},"__body":%s', "{},%s", "%s,{}", "{}],[%s", '%s,1],{}', '%s,1,"__end":{}', "%s %s"])
+def test_text_after_the_object(spark, junk):
+    assert parse_one(spark, junk.replace("%s", GOOD)).reject_reason == "Malformed JSON"

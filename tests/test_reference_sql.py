@@ -19,6 +19,7 @@ CASES = [
     ("device_daily_rollup", status.device_daily_rollup, status.DAILY_ROLLUP_SQL),
     ("reading_gaps", status.reading_gaps, status.READING_GAPS_SQL),
     ("charge_sessions", status.charge_sessions, status.CHARGE_SESSIONS_SQL),
+    ("battery_health", status.battery_health, status.BATTERY_HEALTH_SQL),
     ("recent_readings", forecaster.recent_readings, forecaster.RECENT_READINGS_SQL),
     ("soc_jump_filter", forecaster.soc_jump_filter, forecaster.SOC_JUMP_FILTER_SQL),
     ("jump_filter_rejects", forecaster.jump_filter_rejects, forecaster.JUMP_FILTER_REJECTS_SQL),

@@ -64,3 +64,21 @@ def test_sample_copies_across_parts(spark, tmp_path):
     same_rows(spark.read.schema(S.CONDITIONED).parquet(middle), want)
     uploads = exports.with_payload(want, "body").withColumn("received_at", F.lit(None).cast("timestamp"))
     same_rows(store.read(spark, telemetry, S.INGESTED).drop(store.DATE), ingest.ingest(uploads)[0])
+
+
+def test_low_battery_alerts(spark, tmp_path):
+    # Made-up uploads: (device, seq, SoC as JSON). Copies come again in later parts, and one upload is refused.
+    parts = [
+        [(1, 1, "25"), (1, 2, "19.9"), (1, 3, "12"), (2, 1, "null"), (3, 1, "20")],
+        [(1, 3, "12"), (1, 4, "-3"), (2, 1, "null"), (2, 2, "5"), (3, 2, '"x"}')],
+        [(1, 5, "130"), (1, 5, "130"), (3, 3, "19")],
+        [(1, 5, "130"), (1, 6, "0"), (2, 3, "55"), (2, 4, "7"), (3, 3, "19")],
+    ]
+    body = lambda seq, soc: f'{{"timestamp":"2026-03-01T00:00:{seq:02d}Z","voltage":3.7,"soc":{soc}}}'
+    frames = [spark.createDataFrame([(d, s, at(s), body(s, soc)) for d, s, soc in part], S.PAYLOADS) for part in parts]
+    landing, out, progress = (str(tmp_path / n) for n in ("landing", "alerts", "progress"))
+    feed(frames, landing, lambda: jobs.start_low_battery_alerts(spark, landing, out, progress))
+    got = sorted((r.device_id, r.seq, r.ts, r.level, r.previous_level) for r in spark.read.parquet(out).collect())
+    assert got == [
+        (1, 2, at(2), 19.9, 25.0), (1, 6, at(6), 0.0, 100.0), (2, 1, at(1), 0.0, None), (2, 4, at(4), 7.0, 55.0), (3, 3, at(3), 19.0, 20.0),
+    ]
