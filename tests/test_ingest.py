@@ -84,9 +84,6 @@ def test_times_without_seconds(spark, time):
     assert (row.reject_reason, row.ts) == (None, dt.datetime(2026, 3, 1, 12))
 
 
-GOOD = '{"timestamp":"2026-03-01T12:00:00Z","voltage":3.9,"soc":50}'
-
-
 # Deliberately corrupted bodies: text after the object that would fit whatever the parser puts around it.
 @pytest.mark.parametrize("junk", ['{"a":1},"__body":%s', "{},%s", "%s,{}", "{}],[%s", '%s,1],{}', '%s,1,"__end":{}', "%s %s"])
 def test_text_after_the_object(spark, junk):
