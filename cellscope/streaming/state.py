@@ -144,6 +144,8 @@ def alert_state_update(low: float = 20.0):
             rows = rows.assign(previous_level=rows["level"].shift(fill_value=np.nan if last_level is None else last_level))
             state.update((int(rows["seq"].iloc[-1]), float(rows["level"].iloc[-1])))
             # Before the first row there is no level, which is not below any limit.
-            yield rows[(rows["level"] < low) & ~(rows["previous_level"] < low)]
+            alerts = rows[(rows["level"] < low) & ~(rows["previous_level"] < low)]
+            if len(alerts):
+                yield alerts
 
     return update
