@@ -31,6 +31,7 @@ from cellscope.operators.sequence import CHUNK, DEVICE, UNBOUNDED, ordered_scan,
 
 EVENT_ORDER = ["ts", "seq"]
 MEASURED = ["voltage", "soc", "temperature", "current_ma"]
+SLOPE = "decimal(38,18)"
 
 FEATURE_COLUMNS = [
     "device_id", "seq", "ts", "voltage", "soc", "temperature", "current_ma", "time_diff", "soc_diff",
@@ -101,7 +102,8 @@ def slopes_and_positions(survivors: DataFrame) -> DataFrame:
     """Slopes against the previous surviving row, positions and run-change flags.
 
     Input is ``jump_filter`` output (chunked).  Adds ``voltage_slope``,
-    ``raw_soc_slope``, ``_pos`` (1-based position among surviving rows),
+    ``raw_soc_slope``, ``_exact_slope`` (the same as a decimal, free of the
+    SoC's binary noise), ``_pos`` (1-based position among surviving rows),
     ``_td_cum`` (running sum of ``_td_us``) and ``_change`` (a new current run
     starts here: the first row, a NULL on either side, or a different value).
     """
@@ -117,6 +119,7 @@ def slopes_and_positions(survivors: DataFrame) -> DataFrame:
         {
             "voltage_slope": step_rate(F.col("voltage") - F.col("_pv"), "time_diff"),
             "raw_soc_slope": step_rate(F.col("soc") - F.col("_ps"), "time_diff"),
+            "_exact_slope": step_rate(F.round(F.col("soc") - F.col("_ps"), 12), "time_diff").try_cast(SLOPE),
             "_change": F.col("_pc").isNull() | F.col("current_ma").isNull() | (F.col("current_ma") != F.col("_pc")),
         }
     ).drop("_pv", "_ps", "_pc")
@@ -126,7 +129,9 @@ def smooth_and_runs(df: DataFrame, *, frame: int = 300, rows_per_chunk: int = 65
     """Trailing ``frame``-row mean of ``raw_soc_slope`` and current runs.
 
     ``soc_slope`` is the mean over the row and up to ``frame - 1`` earlier
-    surviving rows, skipping NULLs, 0 when all are NULL.  ``current_change``
+    surviving rows, skipping NULLs, 0 when all are NULL.  It is the difference of
+    two running sums, so its cost doesn't depend on ``frame``; the sums are decimals,
+    so rises and falls that cancel out give exactly 0.  ``current_change``
     numbers runs of equal current from 1; ``time_since_state_change`` sums
     ``time_diff`` over the run up to the row, the run's first row included.
     """
@@ -141,18 +146,28 @@ def smooth_and_runs(df: DataFrame, *, frame: int = 300, rows_per_chunk: int = 65
     )
     w = Window.partitionBy(DEVICE, "_pchunk").orderBy("_pos")
     upto = w.rowsBetween(UNBOUNDED, 0)
+    slope = F.col("_exact_slope")
     own_change = F.when(~F.col("_halo") & F.col("_change"), 1).otherwise(0)
     windowed = (
         main.unionByName(copies)
         .withColumns(
             {
-                "_mean": F.avg("raw_soc_slope").over(w.rowsBetween(-halo, 0)),
+                "_sum": F.sum(F.coalesce(slope, F.lit(0).cast(SLOPE))).over(upto),
+                "_known": F.count(slope).over(upto),
                 "_chg_in": F.sum(own_change).over(upto),
                 "_base_in": F.last(F.when(F.col("_change"), F.col("_td_cum") - F.col("_td_us")), True).over(upto),
             }
         )
+        .withColumns(
+            {
+                "_sum": F.col("_sum") - F.coalesce(F.lag("_sum", frame).over(w), F.lit(0)),
+                "_known": F.col("_known") - F.coalesce(F.lag("_known", frame).over(w), F.lit(0)),
+            }
+        )
         .filter(~F.col("_halo"))
     )
+    # Quotients such as 0.01 / 3 leave a rest in the last places, far below any slope that SoC steps can make.
+    mean = F.try_divide(F.round("_sum", 14).cast("double"), F.col("_known"))
     wc = Window.partitionBy(DEVICE).orderBy("_pchunk")
     earlier = wc.rowsBetween(UNBOUNDED, -1)
     bounds = (
@@ -173,12 +188,12 @@ def smooth_and_runs(df: DataFrame, *, frame: int = 300, rows_per_chunk: int = 65
         windowed.join(bounds, [DEVICE, "_pchunk"], "left")
         .withColumns(
             {
-                "soc_slope": F.coalesce(F.col("_mean"), F.lit(0.0)),
+                "soc_slope": F.coalesce(mean, F.lit(0.0)),
                 "current_change": (F.col("_chg_in") + F.coalesce(F.col("_chg_off"), F.lit(0))).cast("long"),
                 "time_since_state_change": (F.col("_td_cum") - base) / F.lit(1e6),
             }
         )
-        .drop("_mean", "_chg_in", "_base_in", "_chg_off", "_base_prev", "_halo", "_pchunk")
+        .drop("_sum", "_known", "_exact_slope", "_chg_in", "_base_in", "_chg_off", "_base_prev", "_halo", "_pchunk")
     )
 
 
