@@ -96,6 +96,19 @@ def charging_flag(
     return result.drop(CHUNK, "_r", "_n_ex", "_copies", "_cand", "_s_ex", "_n_in", "_s_in", "_p1", "_p2")
 
 
+def rows_for_later_flags(df: DataFrame) -> DataFrame:
+    """The few rows of each device that flags of rows arriving later can depend on, with copies.
+
+    A flag refers to the second newest of the rows with a smaller ``seq``. More than two copies of a row never matter. So the
+    four newest rows hold the reference of every later row, and also that of further copies of the last one.
+    """
+    one = F.lit(1)
+    copies = df.groupBy(DEVICE, "seq", "ts", "voltage").agg(F.count(one).alias("_copies"))
+    copies = copies.withColumn("_copy", F.explode(F.sequence(one, F.least("_copies", F.lit(2)).cast("int")))).drop("_copies")
+    newest = Window.partitionBy(DEVICE).orderBy(F.desc("ts"), F.desc("seq"), "_copy")
+    return copies.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") <= 4).drop("_rank", "_copy")
+
+
 def latest_charging_flag(df: DataFrame, *, threshold: float = 0.05) -> DataFrame:
     """Each device's latest row with ``is_charging``, without flagging the rows before it.
 

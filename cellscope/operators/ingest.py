@@ -157,7 +157,11 @@ def _by_outcome(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def to_stored(accepted: DataFrame, *, threshold: float = 0.05, seq_chunk_size: int = 65536) -> DataFrame:
     """Flag charging by the server rule over accepted rows and shape them as the stored table."""
-    flagged = charging_flag(accepted, threshold=threshold, seq_chunk_size=seq_chunk_size)
+    return as_stored(charging_flag(accepted, threshold=threshold, seq_chunk_size=seq_chunk_size))
+
+
+def as_stored(flagged: DataFrame) -> DataFrame:
+    """Flagged rows in the columns of the stored table; those that no upload fills are null."""
     return flagged.select(
         *[
             F.col(f.name) if f.name in flagged.columns else F.lit(None).cast(f.dataType).alias(f.name)

@@ -58,22 +58,29 @@ def condition(df: DataFrame, *, max_step: float = 0.05, rise: float = 0.05, drop
 
     Output keeps ``temp_c``, ``held``, ``repaired``, ``previous_soc`` and
     ``raw_soc`` for reporting, next to the conditioned columns.
+
+    Rows that an earlier run has conditioned may come along, so that this one goes on from them. They bring its results as
+    ``known_temperature`` and ``known_charging``, which are null for new rows.
     """
     temp_c = thermistor_celsius("temp_adc")
     in_range = temp_c.between(TEMP_LO, TEMP_HI)
     staged = repaired_soc(df).withColumn("temp_c", temp_c)
+    known_temperature, known_charging = (
+        F.col(c) if c in df.columns else F.lit(None) for c in ("known_temperature", "known_charging")
+    )
     first = ordered_scan(
         staged,
         ["seq"],
         seq_chunk("seq", chunk_size),
         by_value=True,
         prev={"_prev_soc": F.col("soc"), "_prev_v": F.col("voltage")},
-        last_valid={"_held_t": F.when(in_range, temp_c)},
+        last_valid={"_held_t": F.coalesce(known_temperature, F.when(in_range, temp_c))},
         keep_chunk=True,
     )
     delta = F.col("voltage") - F.col("_prev_v")
     edge = (
-        F.when(F.col("_prev_v").isNull(), F.col("voltage") >= F.lit(initial_v))
+        F.when(known_charging.isNotNull(), known_charging)
+        .when(F.col("_prev_v").isNull(), F.col("voltage") >= F.lit(initial_v))
         .when(delta >= F.lit(rise), F.lit(True))
         .when(delta <= F.lit(drop), F.lit(False))
     )

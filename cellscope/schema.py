@@ -8,6 +8,7 @@ store each have a fixed shape.
 from pyspark.sql import types as T
 
 DEVICE = "device_id"
+BATCH = "batch_id"  # the partition column of tables that streams write batch by batch
 
 TELEMETRY = T.StructType(
     [

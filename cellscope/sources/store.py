@@ -42,7 +42,7 @@ def read(spark: SparkSession, path: str, schema: T.StructType, columns: list[str
     """Scan the table with its declared schema (plus ``date``), whole or a column subset."""
     declared = T.StructType([*schema.fields, T.StructField(DATE, T.DateType(), True)])
     df = spark.read.schema(declared).parquet(path)
-    return df.select(*columns) if columns else df
+    return df.select(*(columns or declared.names))
 
 
 ENTRY = T.StructType().add(DATE, T.DateType()).add("run", T.StringType()).add("written_at", T.TimestampType())

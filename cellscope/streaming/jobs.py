@@ -3,9 +3,9 @@
 Every job reads a folder of Parquet files as a stream with a declared
 schema, keeps its progress in a checkpoint folder, and writes through a sink
 that the checkpoint makes exactly-once (the file sink's commit log, or a
-``foreachBatch`` that overwrites the output of its batch id).  Restarting a
+``foreachBatch`` that writes the output of its batch id once).  Restarting a
 job with the same checkpoint resumes where it stopped: no row is lost or
-written twice.  Keyed state is per device and constant in size, so no
+written twice.  What is carried from batch to batch is a few rows per device, so no
 watermark is needed and no row is dropped for being late.
 """
 
@@ -18,21 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cellscope import schema as S
-from cellscope.functions.columns import thermistor_celsius
 from cellscope.operators import ingest as I
-from cellscope.operators import sensors as SN
 from cellscope.operators.status import metric_series, status_level
 from cellscope.sources import exports, store
 from cellscope.sources.tables import apply_job_settings
+from cellscope.streaming import resumed
 from cellscope.streaming import state as _state
-from cellscope.streaming.state import (
-    ALERT_STATE,
-    CONDITION_STATE,
-    FLAG_STATE,
-    alert_state_update,
-    condition_state_update,
-    flag_state_update,
-)
+from cellscope.streaming.state import ALERT_STATE, alert_state_update
 
 # Ship the state helpers with the query plan, so Python workers need not
 # have this package installed.
@@ -56,21 +48,14 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "a
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
-def flag_stream(accepted: DataFrame, threshold: float = 0.05) -> DataFrame:
-    """Server charging flag on a stream of accepted rows, with the two newest rows per device as state."""
-    staged = accepted.withColumn("_tsu", F.unix_micros("ts"))
-    out_schema = S.INGESTED
-    flagged = staged.groupBy("device_id").applyInPandasWithState(
-        flag_state_update(threshold),
-        outputStructType="device_id long, seq long, ts timestamp, voltage double, soc double, "
-        "temperature double, current_ma double, is_charging boolean",
-        stateStructType=FLAG_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return flagged.select(
-        *[F.col(f.name) if f.name in flagged.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in out_schema.fields]
-    )
+def _start_flagging(accepted: DataFrame, telemetry: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Flag accepted rows against those stored before them, and append them to the telemetry table."""
+
+    def step(batch: DataFrame, kept: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        stored, keep = resumed.flag_batch(batch, kept)
+        return store.with_date(stored).hint("rebalance", store.DATE), keep
+
+    return resumed.start(_writer(accepted, checkpoint, trigger), step, telemetry, checkpoint, store.DATE)
 
 
 def start_ingest(
@@ -85,8 +70,8 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Streaming ingest of a landing folder into the telemetry table and the quarantine.
 
-    Two queries share the source: accepted rows pass the stateful charging
-    flag and append to the date-partitioned telemetry table; rejected rows
+    Two queries share the source: accepted rows get their charging flag and
+    append to the telemetry table, partitioned by batch and date; rejected rows
     append to the quarantine.  Each has its own checkpoint under ``checkpoint``.
     """
     parsed = I.parse_payloads(read_stream(spark, landing, S.PAYLOADS, max_files))
@@ -96,34 +81,23 @@ def start_ingest(
     rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
         "device_id", "seq", "received_at", "body", "reject_reason"
     )
-    stored = store.with_date(flag_stream(accepted))
-    q1 = (
-        _writer(stored, f"{checkpoint}/telemetry", trigger)
-        .format("parquet").partitionBy(store.DATE).option("path", telemetry).start()
-    )
+    q1 = _start_flagging(accepted, telemetry, f"{checkpoint}/telemetry", trigger)
     q2 = _writer(rejected, f"{checkpoint}/quarantine", trigger).format("parquet").option("path", quarantine).start()
     return [q1, q2]
 
 
-def condition_stream(raw: DataFrame) -> DataFrame:
-    """Firmware conditioning on a stream of raw samples, with carried per-device state."""
-    staged = SN.repaired_soc(raw).withColumn("temp_c", thermistor_celsius("temp_adc"))
-    return staged.groupBy("device_id").applyInPandasWithState(
-        condition_state_update(),
-        outputStructType=S.CONDITIONED,
-        stateStructType=CONDITION_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def start_condition(
     spark: SparkSession, landing: str, output: str, checkpoint: str, *, trigger: dict | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Streaming conditioning of a raw sample folder into the conditioned table."""
-    out = condition_stream(read_stream(spark, landing, S.SENSOR, max_files))
-    return _writer(out, checkpoint, trigger).format("parquet").option("path", output).start()
+    """Streaming conditioning of a raw sample folder into the conditioned table, partitioned by batch."""
+    samples = read_stream(spark, landing, S.SENSOR, max_files)
+    return resumed.start(_writer(samples, checkpoint, trigger), resumed.condition_batch, output, checkpoint)
+
+
+def read_conditioned(spark: SparkSession, output: str) -> DataFrame:
+    """The table that ``start_condition`` writes."""
+    return spark.read.schema(S.CONDITIONED).parquet(output).select(*S.CONDITIONED.names)
 
 
 def start_encode_ingest(
@@ -135,11 +109,7 @@ def start_encode_ingest(
     uploads = exports.with_payload(rows, "body").select(
         "device_id", "seq", F.lit(None).cast("timestamp").alias("received_at"), "body"
     )
-    accepted = I.split_payloads(uploads)[0]
-    stored = store.with_date(flag_stream(accepted))
-    return (
-        _writer(stored, checkpoint, trigger).format("parquet").partitionBy(store.DATE).option("path", telemetry).start()
-    )
+    return _start_flagging(I.split_payloads(uploads)[0], telemetry, checkpoint, trigger)
 
 
 def start_low_battery_alerts(

@@ -1,10 +1,7 @@
-"""Per-device carried state for streams, as small numpy helpers for ``applyInPandasWithState``.
+"""Carried state of the alert stream, as a small helper for ``applyInPandasWithState``.
 
-Each helper receives one device's rows of a micro-batch, sorts them by ``seq`` and
-computes all their results at once from the device's state.  Rows sharing a ``seq`` are
-copies and get the same result, also when they arrive in different micro-batches: the
-state keeps the last ``seq`` together with what its copies need.  Streams must deliver
-each device's rows in rising ``seq`` across micro-batches.
+It receives one device's narrow rows of a micro-batch. Streams must deliver each device's rows in rising ``seq``
+across micro-batches; copies of the last row may come later.
 """
 
 from __future__ import annotations
@@ -13,121 +10,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-# Stored rows that later flags may refer to: the two newest before the last ``seq``, and up
-# to two copies of that one. Each is (ts micros, seq, voltage).
-KEPT_ROWS = 4
-FLAG_STATE = T.StructType(
-    [
-        T.StructField(f"{name}{i}", kind, True)
-        for i in range(KEPT_ROWS)
-        for name, kind in (("t", T.LongType()), ("s", T.LongType()), ("v", T.DoubleType()))
-    ]
-)
-
-# The last row's number and results, then its repaired SoC and voltage. The held temperature
-# is null until one was in range.
-CONDITION_STATE = T.StructType(
-    [
-        T.StructField("seq", T.LongType(), True),
-        T.StructField("held", T.DoubleType(), True),
-        T.StructField("fault", T.BooleanType(), True),
-        T.StructField("latch", T.BooleanType(), True),
-        T.StructField("soc", T.DoubleType(), True),
-        T.StructField("volt", T.DoubleType(), True),
-    ]
-)
-
-
-def server_flags(ts: np.ndarray, seq: np.ndarray, volts: np.ndarray, threshold: float) -> np.ndarray:
-    """Charging flags of one device's rows in ``seq`` order, each against the rows of smaller ``seq``."""
-    newest = np.lexsort((volts, seq, ts))
-    rank = np.empty(len(seq), np.int64)
-    rank[newest] = np.arange(len(seq))
-    # Greatest and second greatest rank among the rows up to each one.
-    first = np.maximum.accumulate(rank)
-    second = np.maximum.accumulate(np.minimum(rank, np.concatenate([[-1], first[:-1]])))
-    stored = np.searchsorted(seq, seq)
-    reference = volts[newest[second[np.maximum(stored, 2) - 1]]] if len(seq) > 1 else volts
-    return (stored < 2) | (volts - reference >= threshold)
-
-
-def rows_to_keep(ts: np.ndarray, seq: np.ndarray) -> np.ndarray:
-    """Which rows (in ``seq`` order) later flags may need, as ``FLAG_STATE`` describes."""
-    last = int(np.searchsorted(seq, seq[-1]))
-    before = np.lexsort((seq[:last], ts[:last]))[-2:]
-    return np.sort(np.concatenate([before, np.arange(last, len(seq))[:2]]))
-
-
-def flag_state_update(threshold: float = 0.05):
-    """The ``applyInPandasWithState`` function for the server charging flag."""
-
-    def update(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-        kept = np.array(state.get if state.exists else (), dtype=object).reshape(-1, 3)
-        kept = kept[[row[0] is not None for row in kept]]
-        ts = np.concatenate([kept[:, 0].astype(np.int64), pdf["_tsu"].to_numpy(np.int64)])
-        seq = np.concatenate([kept[:, 1].astype(np.int64), pdf["seq"].to_numpy(np.int64)])
-        volts = np.concatenate([kept[:, 2].astype(float), pdf["voltage"].to_numpy(float)])
-        flags = server_flags(ts, seq, volts, threshold)[len(kept):]
-        rows = [(int(ts[i]), int(seq[i]), float(volts[i])) for i in rows_to_keep(ts, seq)]
-        rows += [(None, None, None)] * (KEPT_ROWS - len(rows))
-        state.update(tuple(value for row in rows for value in row))
-        yield pdf.assign(is_charging=flags).drop(columns=["_tsu"])
-
-    return update
-
-
-def carried(values: np.ndarray, known: np.ndarray, before) -> np.ndarray:
-    """Each value, or where it is not ``known`` the last known one, or ``before``."""
-    at = np.maximum.accumulate(np.where(known, np.arange(len(values)), -1))
-    return np.where(at < 0, before, values[at])
-
-
-def condition_state_update(max_step: float = 0.05, rise: float = 0.05, drop: float = -0.05,
-                           initial_v: float = 3.7, lo: float = 15.0, hi: float = 35.0, seed: float = 22.0):
-    """The ``applyInPandasWithState`` function for firmware conditioning.
-
-    Input rows already carry ``temp_c`` and the repaired ``soc``.
-    """
-
-    def update(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-        last = state.get if state.exists else (None, None, None, None, 0.0, None)
-        last_seq, last_held, last_fault, last_latch, last_soc, last_volt = last
-        copies = (pdf["seq"] == last_seq).to_numpy() if last_seq is not None else np.zeros(len(pdf), bool)
-        new = pdf[~copies]
-        seqs, first, row = np.unique(new["seq"].to_numpy(np.int64), return_index=True, return_inverse=True)
-        one = new.iloc[first]
-        volt, soc, raw, temp = (one[c].to_numpy(float) for c in ("voltage", "soc", "raw_soc", "temp_c"))
-        held, fault, latch = np.zeros(0), np.zeros(0, bool), np.zeros(0, bool)
-        if len(seqs):
-            held = carried(temp, (temp >= lo) & (temp <= hi), np.nan if last_held is None else last_held)
-            step = np.abs(raw - np.concatenate([[last_soc], soc[:-1]]))
-            fault = one["gauge_ok"].to_numpy(bool) & ((raw > 99) | (step > max_step) | ((raw == 0) & (volt > 3.0)))
-            delta = volt - np.concatenate([[np.nan if last_volt is None else last_volt], volt[:-1]])
-            up, down = delta >= rise, delta <= drop
-            if last_volt is None:
-                up[0], down[0] = volt[0] >= initial_v, volt[0] < initial_v
-            latch = carried(up, up | down, bool(last_latch)).astype(bool)
-            state.update(
-                (int(seqs[-1]), None if np.isnan(held[-1]) else float(held[-1]), bool(fault[-1]), bool(latch[-1]),
-                 float(soc[-1]), float(volt[-1]))
-            )
-        out = pdf[["device_id", "seq", "ts", "voltage", "soc"]].copy()
-        for name, copy, values in (
-            ("temperature", np.nan if last_held is None else last_held, held),
-            ("gauge_fault", bool(last_fault), fault),
-            ("is_charging", bool(last_latch), latch),
-        ):
-            column = np.full(len(pdf), copy, dtype=values.dtype)
-            column[~copies] = values[row]
-            out[name] = column
-        out["temperature"] = out["temperature"].fillna(seed)
-        yield out
-
-    return update
-
-
 # The last row's number and level.
 ALERT_STATE = T.StructType().add("seq", T.LongType()).add("level", T.DoubleType())
 

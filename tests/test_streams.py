@@ -42,6 +42,22 @@ def test_upload_copies_across_parts(spark, tmp_path):
     same_rows(store.read(spark, telemetry, S.INGESTED).drop(store.DATE), stored)
 
 
+def test_repeated_batch_is_stored_once(spark, tmp_path):
+    body = lambda t, v: f'{{"timestamp":"2026-03-01T00:00:{t:02d}Z","voltage":{v},"soc":50}}'
+    parts = [spark.createDataFrame([(d, s, at(t), body(t, v)) for d, s, t, v in part], S.PAYLOADS) for part in UPLOADS[:2]]
+    landing, telemetry, refused, progress = (str(tmp_path / n) for n in ("landing", "telemetry", "refused", "progress"))
+    start = lambda: jobs.start_ingest(spark, landing, telemetry, refused, progress)
+    feed(parts, landing, start)
+    files = sorted(store.read(spark, telemetry, S.INGESTED).inputFiles())
+    # As if the job had died after writing its last batch and before noting that.
+    for note in ("1", ".1.crc"):
+        (tmp_path / "progress" / "telemetry" / "commits" / note).unlink()
+    for query in start():
+        query.awaitTermination()
+    assert sorted(store.read(spark, telemetry, S.INGESTED).inputFiles()) == files
+    same_rows(store.read(spark, telemetry, S.INGESTED).drop(store.DATE), ingest.ingest(spark.read.parquet(landing))[0])
+
+
 # Made-up samples: (seq, voltage, raw SoC, thermistor count, gauge started).
 SAMPLES = [
     [(1, 3.60, 0.0, 100, True), (2, 3.70, 50.0, 2048, True)],
@@ -61,7 +77,7 @@ def test_sample_copies_across_parts(spark, tmp_path):
 
     feed(parts, landing, start)
     want = sensors.condition(spark.read.parquet(landing)).select(*sensors.CONDITIONED_COLUMNS)
-    same_rows(spark.read.schema(S.CONDITIONED).parquet(middle), want)
+    same_rows(jobs.read_conditioned(spark, middle), want)
     uploads = exports.with_payload(want, "body").withColumn("received_at", F.lit(None).cast("timestamp"))
     same_rows(store.read(spark, telemetry, S.INGESTED).drop(store.DATE), ingest.ingest(uploads)[0])
 
