@@ -8,10 +8,10 @@ from a chunked running count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.columns import CAPACITY_MAH, cap_above, finite_or_null, with_fixed_text
+from cellscope.functions.columns import CAPACITY_MAH, cap_above, finite_or_null, seconds_between, with_fixed_text
 from cellscope.operators.sequence import DEVICE, ordered_scan, reuse, seq_chunk, time_chunk
 
 
@@ -136,15 +136,54 @@ def battery_health(
         df.withColumn("_soc", cap_above(finite_or_null("soc"), 100.0)), ["ts", "seq"], time_chunk("ts", chunk_seconds),
         prev={"_before": F.struct("ts", "seq", "_soc")},
     )
-    seconds = (F.unix_micros("ts") - F.unix_micros("_before.ts")) / F.lit(1e6)
-    change = F.col("_soc") - F.col("_before._soc")
-    current = finite_or_null("current_ma")
     copy = (F.col("_before.ts") == F.col("ts")) & (F.col("_before.seq") == F.col("seq"))
-    step = ~copy & (seconds <= max_pause) & (F.abs(change) <= max_step) & (current != 0)
+    step, mah, soc = moved_charge(max_pause, max_step)
     sums = scanned.groupBy(DEVICE).agg(
-        F.count(F.when(step, 1)).alias("steps"),
-        F.coalesce(F.sum(F.when(step, F.abs(current) * seconds)) / 3600, F.lit(0.0)).alias("moved_mah"),
-        F.round(F.coalesce(F.sum(F.when(step, F.when(current < 0, -change).otherwise(change))), F.lit(0.0)), 2).alias("moved_soc"),
+        F.count(F.when(step & ~copy, 1)).alias("steps"),
+        F.coalesce(F.sum(mah), F.lit(0.0)).alias("moved_mah"),
+        F.round(F.coalesce(F.sum(soc), F.lit(0.0)), 2).alias("moved_soc"),
+    )
+    capacity, health = health_percent(F.col("moved_mah"), F.col("moved_soc"), rated_mah)
+    return sums.withColumns({"capacity_mah": capacity, "battery_health": health})
+
+
+def moved_charge(max_pause: float = 12.0, max_step: float = 0.05) -> tuple[Column, Column, Column]:
+    """Whether a reading ends a steady step, and the mAh and SoC that the step moved (null if it doesn't).
+
+    Needs ``_soc``, and ``_before`` with the ``ts`` and ``_soc`` of the reading before. A copy moves nothing.
+    """
+    seconds = seconds_between("ts", "_before.ts")
+    change = F.col("_soc") - F.col("_before._soc")
+    current = finite_or_null("current_ma")
+    step = (seconds <= max_pause) & (F.abs(change) <= max_step) & (current != 0)
+    return step, F.when(step, F.abs(current) * seconds / 3600), F.when(step, F.when(current < 0, -change).otherwise(change))
+
+
+def health_percent(moved_mah: Column, moved_soc: Column, rated_mah: float) -> tuple[Column, Column]:
+    """Capacity in mAh and in percent of the rated one; null while less than 1% of SoC has moved."""
+    capacity = F.when(moved_soc >= 1, moved_mah * 100 / moved_soc)
+    return capacity, capacity / rated_mah * 100
+
+
+def chart_points(df: DataFrame, *, columns: int = 1000, max_broadcast: int = 1_000_000) -> DataFrame:
+    """Thin each device's voltage and SoC series to what a chart of ``columns`` columns can show.
+
+    The time from a device's first reading to its last is cut into equal columns. Of each column the first and last
+    point stay, and the earliest lowest and highest, so lines drawn through them show every peak and dip. The devices' time
+    spans, one small row each, are broadcast up to ``max_broadcast`` devices and joined by a shuffle beyond.
+    """
+    micros = F.unix_micros("ts")
+    spans = reuse(df.groupBy(DEVICE).agg(F.min(micros).alias("_from"), F.max(micros).alias("_to")))
+    small = spans.count() <= max_broadcast
+    points = metric_series(df).filter(F.col("value").isNotNull()).join(F.broadcast(spans) if small else spans, DEVICE)
+    place = F.expr(f"({columns} * (unix_micros(ts) - _from)) div nullif(_to - _from, 0)")
+    column = F.least(F.coalesce(place, F.lit(0)), F.lit(columns - 1)).cast("int")
+    in_time, by_value = F.struct("ts", "seq", "value"), F.struct("value", "ts", "seq")
+    kept = points.groupBy(DEVICE, "metric", column.alias("chart_column")).agg(
+        F.min(in_time).alias("first"),
+        F.max(in_time).alias("last"),
+        F.min(by_value).alias("low"),
+        F.min(F.struct((-F.col("value")).alias("_down"), "ts", "seq", "value")).alias("high"),
     )
-    capacity = F.when(F.col("moved_soc") >= 1, F.col("moved_mah") * 100 / F.col("moved_soc"))
-    return sums.withColumn("capacity_mah", capacity).withColumn("battery_health", F.col("capacity_mah") / rated_mah * 100)
+    each = [F.struct(*[F.col(f"{point}.{c}") for c in ("seq", "ts", "value")]) for point in ("first", "last", "low", "high")]
+    return kept.select(DEVICE, "metric", "chart_column", F.inline(F.array_distinct(F.array(*each))))

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.operators import cells
 from cellscope.operators import status as ST
 from cellscope.operators.charging import charging_flag as server_flag
 from cellscope.operators.charging import latest_charging_flag
 from cellscope.operators.features import as_timestamp
 from cellscope.operators.ingest import parse_payloads
 from cellscope.operators.sequence import ordered_scan, seq_chunk, time_chunk
-from cellscope.schema import READING_COLUMNS
-from cellscope.sources import tables
+from cellscope.schema import READING_COLUMNS, TELEMETRY
+from cellscope.session import job_dir
+from cellscope.sources import store, tables
 
 LOW_LEVEL = 20.0
 
@@ -46,6 +48,26 @@ def battery_health(spark: SparkSession, base: str) -> DataFrame:
     return ST.battery_health(tables.readings(spark, base))
 
 
+def complete_telemetry(spark: SparkSession, base: str) -> DataFrame:
+    """The stored table with its reserved columns filled: currents by direction, battery health and cycle count.
+
+    The completed table is written by UTC date and read back.
+    """
+    path = job_dir(spark, "complete_telemetry")
+    store.append(cells.complete(tables.battery_readings(spark, base)), path)
+    return store.read(spark, path, TELEMETRY).drop(store.DATE)
+
+
+def voltage_soc_curve(spark: SparkSession, base: str) -> DataFrame:
+    """How charge level depends on voltage over the whole fleet, to correct the firmware's straight line."""
+    return cells.voltage_soc_curve(tables.readings(spark, base))
+
+
+def chart_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each device's whole history as its two charts can show it, with every peak and dip."""
+    return ST.chart_points(tables.readings(spark, base))
+
+
 def status_panel(spark: SparkSession, base: str) -> DataFrame:
     """The per-device status panel texts, fill and flags."""
     return ST.status_panel(fleet_status(spark, base))
@@ -399,3 +421,58 @@ WITH readings AS (
 SELECT *, capacity_mah / 2000 * 100 AS battery_health
 FROM (SELECT *, CASE WHEN moved_soc >= 1 THEN 100 * moved_mah / moved_soc END AS capacity_mah FROM sums)
 """
+
+COMPLETE_TELEMETRY_SQL = """
+WITH once AS (
+    SELECT DISTINCT device_id, seq, ts, CASE WHEN soc > 100 THEN 100 ELSE soc END AS soc, current_ma FROM battery_readings
+), steps AS (
+    SELECT *, epoch_us(ts) / 1e6 - lag(epoch_us(ts)) OVER w / 1e6 AS seconds, soc - lag(soc) OVER w AS change
+    FROM once WINDOW w AS (PARTITION BY device_id ORDER BY ts, seq)
+), moved AS (
+    SELECT *, seconds <= 12 AND abs(change) <= 0.05 AND current_ma <> 0 AS steady FROM steps
+), sums AS (
+    SELECT device_id, seq, ts,
+        sum(CASE WHEN steady THEN abs(current_ma) * seconds / 3600 END) OVER w AS mah,
+        round(sum(CASE WHEN steady THEN sign(current_ma) * change END) OVER w, 2) AS moved_soc,
+        coalesce(sum(CASE WHEN current_ma < 0 AND seconds <= 300 THEN -current_ma * seconds END) OVER w, 0) AS drawn,
+        count(current_ma) OVER w AS reported
+    FROM moved WINDOW w AS (PARTITION BY device_id ORDER BY ts, seq)
+)
+SELECT r.device_id, r.seq, r.ts, voltage, soc, temperature, current_ma,
+    CASE WHEN current_ma IS NOT NULL THEN greatest(current_ma, 0) END AS charging_current,
+    CASE WHEN current_ma IS NOT NULL THEN greatest(-current_ma, 0) END AS discharging_current,
+    CASE WHEN moved_soc >= 1 THEN 100 * mah / moved_soc / 2000 * 100 END AS battery_health,
+    CASE WHEN reported > 0 THEN floor(round(drawn, 3) / 7200000)::INT END AS cycle_count
+FROM battery_readings r JOIN sums s ON r.device_id = s.device_id AND r.seq = s.seq AND r.ts = s.ts
+"""
+
+VOLTAGE_SOC_CURVE_SQL = """
+WITH once AS (
+    SELECT DISTINCT device_id, seq, ts, voltage, soc, temperature, current_ma FROM battery_readings
+    WHERE voltage IS NOT NULL AND soc IS NOT NULL AND current_ma IS NOT NULL AND NOT (soc = 0 AND voltage > 3.0)
+)
+SELECT CASE WHEN current_ma > 0 THEN 'charging' WHEN current_ma < 0 THEN 'discharging' ELSE 'idle' END AS state, voltage,
+    count(*) AS readings, count(DISTINCT device_id) AS devices, median(least(soc, 100)) AS median_soc,
+    greatest(0, least(100, (voltage - 3.0) / 1.2 * 100)) AS firmware_soc
+FROM once GROUP BY ALL
+"""
+
+CHART_HISTORY_SQL = """
+WITH spans AS (
+    SELECT device_id, min(epoch_us(ts)) AS a, max(epoch_us(ts)) AS z FROM battery_readings GROUP BY device_id
+), points AS (
+    SELECT DISTINCT device_id, seq, ts, 'voltage' AS metric, voltage AS value FROM battery_readings WHERE voltage IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT device_id, seq, ts, 'soc', soc FROM battery_readings WHERE soc IS NOT NULL
+), placed AS (
+    SELECT points.*, CASE WHEN a = z THEN 0 ELSE least(999, 1000 * (epoch_us(ts) - a) // (z - a)) END::INT AS chart_column
+    FROM points JOIN spans USING (device_id)
+)
+SELECT device_id, metric, chart_column, seq, ts, value FROM placed
+QUALIFY 1 IN (
+    row_number() OVER (PARTITION BY device_id, metric, chart_column ORDER BY ts, seq),
+    row_number() OVER (PARTITION BY device_id, metric, chart_column ORDER BY ts DESC, seq DESC),
+    row_number() OVER (PARTITION BY device_id, metric, chart_column ORDER BY value, ts, seq),
+    row_number() OVER (PARTITION BY device_id, metric, chart_column ORDER BY value DESC, ts, seq)
+)
+"""

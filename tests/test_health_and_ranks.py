@@ -2,7 +2,9 @@
 
 import random
 
+from cellscope.operators.cells import complete
 from cellscope.operators.status import battery_health, ranked
+from cellscope.sources import tables
 
 from helpers import READINGS_DDL, at, close
 
@@ -24,6 +26,15 @@ def test_capacity(spark):
     assert tuple(got[4]) == (4, 0, 0.0, 0.0, None, None)
 
 
+def test_cycles_count_what_was_drawn_in_all(spark):
+    # A cycle is 2000 mAh, here 24 A for 300 s. A pause of 301 s, charging, and copies add nothing.
+    steps = [(0, None), (10, 500.0), (310, -24000.0), (611, -24000.0), (761, -24000.0), (800, 24000.0), (1100, None), (1250, -24000.0)]
+    rows = [(1, i, at(t), 3.8, 50.0, 20.0, current) for i, (t, current) in enumerate(steps)]
+    df = tables.with_placeholders(spark.createDataFrame(rows + [rows[2], rows[4]] * 2, READINGS_DDL))
+    got = sorted({(r.seq, r.cycle_count) for r in complete(df, chunk_seconds=100).collect()})
+    assert got == [(0, None), (1, 0), (2, 1), (3, 1), (4, 1), (5, 1), (6, 1), (7, 2)]
+
+
 def test_ranks(spark):
     values = [(random.Random(i).randint(0, 50), i) for i in range(500)]
     df = spark.createDataFrame(values, "level int, device_id long").repartition(9)

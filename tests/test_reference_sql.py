@@ -20,6 +20,9 @@ CASES = [
     ("reading_gaps", status.reading_gaps, status.READING_GAPS_SQL),
     ("charge_sessions", status.charge_sessions, status.CHARGE_SESSIONS_SQL),
     ("battery_health", status.battery_health, status.BATTERY_HEALTH_SQL),
+    ("complete_telemetry", status.complete_telemetry, status.COMPLETE_TELEMETRY_SQL),
+    ("voltage_soc_curve", status.voltage_soc_curve, status.VOLTAGE_SOC_CURVE_SQL),
+    ("chart_history", status.chart_history, status.CHART_HISTORY_SQL),
     ("recent_readings", forecaster.recent_readings, forecaster.RECENT_READINGS_SQL),
     ("soc_jump_filter", forecaster.soc_jump_filter, forecaster.SOC_JUMP_FILTER_SQL),
     ("jump_filter_rejects", forecaster.jump_filter_rejects, forecaster.JUMP_FILTER_REJECTS_SQL),
