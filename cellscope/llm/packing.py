@@ -1,8 +1,9 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Best-fit, longest pieces first: a piece goes where it leaves the least room. If it fits
-nowhere, a sequence is opened in the permitted length that costs least for each token it can still get, and in
-the end every sequence shrinks to the shortest permitted length that holds its contents.
+nowhere, a sequence is opened. Each permitted length is tried out on the pieces that are still to come, and the one that
+costs least for each token it would hold is opened. In the end every sequence shrinks to the shortest permitted
+length that holds its contents.
 Documents are packed in groups of bounded size, so any number of tasks can share the work.
 """
 
@@ -22,15 +23,43 @@ from cellscope.session import job_dir
 PLACES = "doc_id long, piece_start long, piece_tokens long, sequence_id long, position long, sequence_length long"
 
 
+def training_costs(capacities: tuple[int, ...], width: int = 2048) -> tuple[float, ...]:
+    """Relative cost of training on a sequence of each capacity, for a transformer of this width.
+
+    Attention makes each token dearer the longer its sequence: it adds length / (6 * width) to the cost of the other layers.
+    """
+    return tuple(c * (1 + c / (6 * width)) for c in capacities)
+
+
+def fill(room: int, lengths: int, left: np.ndarray) -> int:
+    """How many of ``room`` tokens the pieces still to come would take, the longest that fits going first.
+
+    Bit n of ``lengths`` is set if pieces of n tokens are left, and ``left[n]`` is their number.
+    """
+    free = room
+    while free:
+        fitting = lengths & ((1 << (free + 1)) - 1)
+        if not fitting:
+            break
+        length = fitting.bit_length() - 1
+        free -= length * min(int(left[length]), free // length)
+        lengths &= (1 << length) - 1
+    return room - free
+
+
 def best_fit(lengths: np.ndarray, capacities: tuple[int, ...], costs: tuple[float, ...]) -> tuple[np.ndarray, ...]:
     """Sequence and position of each piece (in the order given), and the final length of each sequence."""
-    rest = int(lengths.sum())
+    left = np.bincount(lengths, minlength=1)  # pieces still to come, by length
+    coming = sum(1 << int(n) for n in np.flatnonzero(left))
     open_at: dict[int, list[int]] = {}  # sequences by the room they have left
     rooms = 0  # bit r is set if a sequence has room r
     filled: list[int] = []
     sequence, position = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     for i in np.argsort(-lengths, kind="stable").tolist():
         length = int(lengths[i])
+        left[length] -= 1
+        if not left[length]:
+            coming ^= 1 << length
         fitting = rooms >> length
         if fitting:
             room = length + (fitting & -fitting).bit_length() - 1
@@ -38,13 +67,14 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, ...], costs: tuple[floa
             if not open_at[room]:
                 rooms &= ~(1 << room)
         else:
-            # A sequence can fill up only as far as tokens are left; of equal costs the longest wins.
-            room = min((cost / min(c, rest), -c, c) for c, cost in zip(capacities, costs) if c >= length)[-1]
+            # Of equal costs the longest wins.
+            room = min(
+                (cost / (length + fill(c - length, coming, left)), -c, c) for c, cost in zip(capacities, costs) if c >= length
+            )[-1]
             one = len(filled)
             filled.append(0)
         sequence[i], position[i] = one, filled[one]
         filled[one] += length
-        rest -= length
         if room > length:
             open_at.setdefault(room - length, []).append(one)
             rooms |= 1 << (room - length)
@@ -62,10 +92,10 @@ def pack(
 
     Returns a row per piece: ``doc_id, piece_start, piece_tokens, sequence_id, position, sequence_length``. Documents longer than the
     greatest capacity are cut into pieces of that size and a rest. ``costs`` are those of a sequence of each
-    capacity; by default, its length. Documents with no tokens or a null count get one piece of no tokens, and
+    capacity; by default, those of training on it. Documents with no tokens or a null count get one piece of no tokens, and
     no sequence. Rows with equal or null ids are placed one by one. Other columns are ignored.
     """
-    costs = tuple(float(c) for c in (costs or capacities))
+    costs = tuple(float(c) for c in (costs or training_costs(capacities)))
     longest = max(capacities)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"))
     # The counts may have been costly to make, so they are kept and not made anew for each use.

@@ -43,5 +43,27 @@ def test_opens_the_cheapest_length():
     assert lengths.tolist() == [200, 100]
 
 
+def test_lengths_are_chosen_by_what_would_fill_them():
+    import numpy as np
+
+    costs = packing.training_costs((2048, 4096, 8192))
+    # Two pieces of 1300 never share 2048 tokens, but three fill 4096. Pieces of 1024 fill the shortest length.
+    _, _, lengths = packing.best_fit(np.array([1300] * 30), (2048, 4096, 8192), costs)
+    assert lengths.tolist() == [4096] * 10
+    _, _, lengths = packing.best_fit(np.array([1024] * 30), (2048, 4096, 8192), costs)
+    assert lengths.tolist() == [2048] * 15
+    # A mixture opens all three.
+    _, _, lengths = packing.best_fit(np.array([6000] + [1300] * 30 + [1024] * 31), (2048, 4096, 8192), costs)
+    assert set(lengths.tolist()) == {2048, 4096, 8192}
+
+
+def test_fill_takes_the_longest_that_fits():
+    import numpy as np
+
+    left = np.bincount([5, 5, 3, 2])
+    lengths = (1 << 5) | (1 << 3) | (1 << 2)
+    assert [packing.fill(room, lengths, left) for room in (0, 1, 4, 6, 9, 15, 40)] == [0, 0, 3, 5, 8, 15, 15]
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
