@@ -11,10 +11,10 @@ import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.operators.boosting import BoostedTrees
 from cellscope.session import checkpoint_root, job_dir
 
 ENTRY = "folder string, saved_at timestamp"
@@ -28,7 +28,7 @@ def key_of(table: DataFrame, **settings) -> str:
 
 
 def _entries(spark: SparkSession, key: str, regime: str) -> str:
-    return f"{checkpoint_root(spark)}/cellscope/saved_models/{key}/{regime}"
+    return f"{checkpoint_root(spark)}/cellscope/boosted_models/{key}/{regime}"
 
 
 def _publish(spark: SparkSession, key: str, name: str, folder: str) -> None:
@@ -48,17 +48,17 @@ def _newest(spark: SparkSession, key: str, name: str) -> str | None:
     return row.folder if row else None
 
 
-def save(model: PipelineModel, spark: SparkSession, key: str, regime: str) -> None:
+def save(model: BoostedTrees, spark: SparkSession, key: str, regime: str) -> None:
     """Save one regime's model under ``key``."""
     folder = job_dir(spark, "model")
-    model.save(folder)
+    model.save(spark, folder)
     _publish(spark, key, regime, folder)
 
 
-def find(spark: SparkSession, key: str, regime: str) -> PipelineModel | None:
+def find(spark: SparkSession, key: str, regime: str) -> BoostedTrees | None:
     """The newest model saved under ``key`` for ``regime``, or None."""
     folder = _newest(spark, key, regime)
-    return PipelineModel.load(folder) if folder else None
+    return BoostedTrees.load(spark, folder) if folder else None
 
 
 def save_table(table: DataFrame, key: str, name: str) -> None:
