@@ -11,7 +11,7 @@ from cellscope.operators.charging import charging_flag as server_flag
 from cellscope.operators.charging import latest_charging_flag
 from cellscope.operators.features import as_timestamp
 from cellscope.operators.ingest import parse_payloads
-from cellscope.operators.sequence import ordered_scan, seq_chunk, time_chunk
+from cellscope.operators.sequence import ordered_scan, reuse, seq_chunk, time_chunk
 from cellscope.schema import READING_COLUMNS, TELEMETRY
 from cellscope.session import job_dir
 from cellscope.sources import store, tables
@@ -296,8 +296,9 @@ def dashboard_poll_feed(spark: SparkSession, base: str, seconds: int = 5) -> Dat
 
     Uploads are stored as ingest accepts them, each when it is received.
     """
-    parsed = parse_payloads(tables.landing_payloads(spark, base)).filter(F.col("reject_reason").isNull())
-    stored = parsed.select("device_id", "received_at", *[c for c in READING_COLUMNS if c != "device_id"])
+    # Bodies are costly to parse, so the parsed rows are kept for the filter and the scan's branches.
+    parsed = reuse(parse_payloads(tables.landing_payloads(spark, base)).drop("body"))
+    stored = parsed.filter(F.col("reject_reason").isNull()).select("device_id", "received_at", *[c for c in READING_COLUMNS if c != "device_id"])
     return ST.polled_feed(stored, seconds=seconds).select(
         "device_id", "polled_at", *[c for c in READING_COLUMNS if c != "device_id"]
     )
