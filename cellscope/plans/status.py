@@ -144,12 +144,14 @@ def device_daily_rollup(spark: SparkSession, base: str) -> DataFrame:
     Copies of a reading (same ``device_id, seq``) count once.  The copies are
     removed by a shuffle on ``(device_id, seq)``, which spreads a hot device
     over many tasks; the daily aggregation then combines partially on the map
-    side before it shuffles on ``(device_id, day)``.
+    side before it shuffles on ``(device_id, day)``.  The shuffle comes first: rows of a
+    well compressed file would fill a task's memory if copies were looked for while reading.
     """
     stored = tables.battery_readings(spark, base).select(
         "device_id", "seq", "ts", "voltage", "soc", "temperature", "current_ma"
     )
-    readings = stored.dropDuplicates(["device_id", "seq"]).withColumn("day", F.to_date("ts"))
+    dealt = stored.repartition("device_id", "seq")
+    readings = dealt.dropDuplicates(["device_id", "seq"]).withColumn("day", F.to_date("ts"))
     return readings.groupBy("device_id", "day").agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("ts").alias("first_ts"),
