@@ -170,12 +170,14 @@ def chart_points(df: DataFrame, *, columns: int = 1000, max_broadcast: int = 1_0
 
     The time from a device's first reading to its last is cut into equal columns. Of each column the first and last
     point stay, and the earliest lowest and highest, so lines drawn through them show every peak and dip. The devices' time
-    spans, one small row each, are broadcast up to ``max_broadcast`` devices and joined by a shuffle beyond.
+    spans, one small row each, are broadcast up to ``max_broadcast`` devices and joined by a shuffle beyond. Readings are dealt
+    out by device and hour first, because the task that reads a well compressed file would have too many to sort.
     """
     micros = F.unix_micros("ts")
     spans = reuse(df.groupBy(DEVICE).agg(F.min(micros).alias("_from"), F.max(micros).alias("_to")))
     small = spans.count() <= max_broadcast
-    points = metric_series(df).filter(F.col("value").isNotNull()).join(F.broadcast(spans) if small else spans, DEVICE)
+    dealt = df.repartition(F.col(DEVICE), time_chunk("ts", 3600))
+    points = metric_series(dealt).filter(F.col("value").isNotNull()).join(F.broadcast(spans) if small else spans, DEVICE)
     place = F.expr(f"({columns} * (unix_micros(ts) - _from)) div nullif(_to - _from, 0)")
     column = F.least(F.coalesce(place, F.lit(0)), F.lit(columns - 1)).cast("int")
     in_time, by_value = F.struct("ts", "seq", "value"), F.struct("value", "ts", "seq")
