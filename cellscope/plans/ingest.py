@@ -92,11 +92,11 @@ def record_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _export_once(spark: SparkSession, rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Render ``rows`` once: keep them as a table, then write their ``text`` column as lines."""
+    """Render ``rows`` once: keep them as a table, then write their ``text`` column as gzipped lines."""
     out = job_dir(spark, name)
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     kept = spark.read.parquet(f"{out}/rows")
-    kept.select(text).write.mode("overwrite").text(f"{out}/lines")
+    kept.select(text).write.mode("overwrite").option("compression", "gzip").text(f"{out}/lines")
     return kept
 
 
