@@ -59,38 +59,46 @@ def _kind(v: Column) -> Column:
     return F.call_function("schema_of_variant", v)
 
 
+def _with_kind(value: Column, fn) -> Column:
+    """Apply ``fn`` to a JSON value and to its type, each evaluated once per row."""
+    typed = F.struct(value.alias("v"), _kind(value).alias("kind"))
+    return _bound(typed, lambda t: fn(t["v"], t["kind"]))
+
+
+def _is_number(kind: Column) -> Column:
+    return kind.rlike(NUMERIC_TYPE)
+
+
+def _number(v: Column, kind: Column) -> Column:
+    as_text = F.regexp_extract(_get(v, "$", "string"), LEADING_NUMBER, 1).try_cast("double")
+    return F.when(kind == "STRING", as_text).when(_is_number(kind), _get(v, "$", "double"))
+
+
 def parse_number(value: Column) -> Column:
     """A JSON number as is; text by its leading decimal number; anything else NULL."""
-    def rule(v):
-        kind = _kind(v)
-        as_text = F.regexp_extract(_get(v, "$", "string"), LEADING_NUMBER, 1).try_cast("double")
-        return F.when(kind.rlike(NUMERIC_TYPE), _get(v, "$", "double")).when(kind == "STRING", as_text)
-
-    return _bound(value, rule)
+    return _with_kind(value, _number)
 
 
-def _falsy(v: Column) -> Column:
+def _falsy(v: Column, kind: Column) -> Column:
     """JavaScript falsiness of a JSON value: absent, null, false, 0 or empty text."""
-    kind = _kind(v)
     return (
         v.isNull()
         | (kind == "VOID")
         | ((kind == "BOOLEAN") & (_get(v, "$", "string") == "false"))
-        | (kind.rlike(NUMERIC_TYPE) & (_get(v, "$", "double") == 0))
         | ((kind == "STRING") & (_get(v, "$", "string") == ""))
+        | (_is_number(kind) & (_get(v, "$", "double") == 0))
     )
 
 
-def _timestamp(v: Column) -> Column:
+def _timestamp(v: Column, kind: Column) -> Column:
     """ISO-8601 text (no offset means UTC) or epoch milliseconds; NULL otherwise."""
-    kind = _kind(v)
     text = _get(v, "$", "string")
     millis = _get(v, "$", "double")
     # Spark reads times with seconds only.
     full = F.regexp_replace(text, WITHOUT_SECONDS, "$1:00$2")
     from_text = F.when(text.rlike(ISO_8601), F.trim(full).try_cast("timestamp"))
     from_millis = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(millis.cast("long")))
-    return F.when(kind == "STRING", from_text).when(kind.rlike(NUMERIC_TYPE), from_millis)
+    return F.when(kind == "STRING", from_text).when(_is_number(kind), from_millis)
 
 
 def _parse_object(v: Column, body: Column) -> Column:
@@ -113,11 +121,11 @@ def _parse_object(v: Column, body: Column) -> Column:
             ts_fields["ts"].alias("ts"),
             parse_number(_get(v, "$.voltage", "variant")).alias("voltage"),
             parse_number(_get(v, "$.soc", "variant")).alias("soc"),
-            _bound(temp_v, lambda t: F.when(~_falsy(t), parse_number(t))).alias("temperature"),
+            _with_kind(temp_v, lambda t, kind: F.when(~_falsy(t, kind), _number(t, kind))).alias("temperature"),
             parse_number(_get(v, "$.current", "variant")).alias("current_ma"),
         )
 
-    ts_fields = _bound(ts_v, lambda t: F.struct(_falsy(t).alias("falsy"), _timestamp(t).alias("ts")))
+    ts_fields = _with_kind(ts_v, lambda t, kind: F.struct(_falsy(t, kind).alias("falsy"), _timestamp(t, kind).alias("ts")))
     return _bound(ts_fields, with_ts)
 
 
@@ -136,8 +144,9 @@ def parse_payloads(df: DataFrame) -> DataFrame:
         ),
     )
     parsed = _bound(whole, lambda v: _parse_object(v, body))
+    # A filter on these columns can't move below ``inline``, where it would parse each body again.
     fields = ["reject_reason", "ts", "voltage", "soc", "temperature", "current_ma"]
-    return df.withColumn("_parsed", parsed).withColumns({f: F.col(f"_parsed.{f}") for f in fields}).drop("_parsed")
+    return df.select(*[c for c in df.columns if c not in fields], F.inline(F.array(parsed)))
 
 
 def split_payloads(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -88,3 +88,9 @@ def test_times_without_seconds(spark, time):
 @pytest.mark.parametrize("junk", ['{"a":1},"__body":%s', "{},%s", "%s,{}", "{}],[%s", '%s,1],{}', '%s,1,"__end":{}', "%s %s"])
 def test_text_after_the_object(spark, junk):
     assert parse_one(spark, junk.replace("%s", GOOD)).reject_reason == "Malformed JSON"
+
+
+def test_a_filter_does_not_parse_again(spark):
+    uploads = spark.range(3).selectExpr("id as device_id", "id as seq", "now() as received_at", "concat('{', id, '}') as body")
+    for part in I.split_payloads(uploads):
+        assert part._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
