@@ -1,6 +1,7 @@
 """Small rules on values worked out by hand."""
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,11 @@ def test_live_copies_get_positions_of_their_own(spark):
     table = lambda rows: spark.createDataFrame(rows, ddl)
     got = status.merge_live_rows(table([row(1, 0), row(2, 1)]), table([row(3, 2), row(3, 2), row(4, 3)]))
     assert sorted((r.position, r.seq) for r in got.collect()) == [(1, 1), (2, 2), (3, 3), (4, 3), (5, 4)]
+
+
+def test_fixed_text_of_common_values(spark):
+    values = [sign * (n / 1000 + tiny) for n in range(0, 6000, 7) for sign in (1, -1) for tiny in (0.0, 1e-9)] + [123456789.126, 1e12, 0.995]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", fixed_text("v", 2).alias("text"))
+    for value, text in rows.collect():
+        want = Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert text == str(abs(want) if want == 0 else want)
