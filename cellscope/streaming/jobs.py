@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cellscope import schema as S
 from cellscope.operators import ingest as I
-from cellscope.operators.status import metric_series, status_level
+from cellscope.operators.status import latest, metric_series, status_level
 from cellscope.sources import exports, store
 from cellscope.sources.tables import apply_job_settings
 from cellscope.streaming import resumed
@@ -157,16 +157,11 @@ def start_latest_status(
 ) -> StreamingQuery:
     """Each device's newest reading in update mode; every trigger's updates land under its batch id."""
     rows = read_stream(spark, telemetry, S.TELEMETRY, max_files).select(*S.READING_COLUMNS)
-    others = [c for c in S.READING_COLUMNS if c != "device_id"]
-    packed = F.struct(F.col("ts").alias("_o_ts"), F.col("seq").alias("_o_seq"), *[F.col(c) for c in others])
-    latest = rows.groupBy("device_id").agg(F.max(packed).alias("_r")).select(
-        "device_id", *[F.col(f"_r.{c}") for c in others]
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    return _writer(latest, checkpoint, trigger, mode="update").foreachBatch(publish).start()
+    return _writer(latest(rows), checkpoint, trigger, mode="update").foreachBatch(publish).start()
 
 
 def read_latest_status(spark: SparkSession, output: str) -> DataFrame:

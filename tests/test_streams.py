@@ -98,3 +98,21 @@ def test_low_battery_alerts(spark, tmp_path):
     assert got == [
         (1, 2, at(2), 19.9, 25.0), (1, 6, at(6), 0.0, 100.0), (2, 1, at(1), 0.0, None), (2, 4, at(4), 7.0, 55.0), (3, 3, at(3), 19.0, 20.0),
     ]
+
+
+def test_latest_status_sorts_no_readings(spark, tmp_path, capsys):
+    row = lambda seq, t, volts: (1, seq, at(t), volts, 50.0, 20.0, 0.0, None, None, None, None)
+    parts = [[row(1, 5, 3.7), row(2, 9, None)], [row(3, 7, 3.8), row(4, 9, 3.9)], [row(5, 1, 3.6)]]
+    landing, out, progress = (str(tmp_path / n) for n in ("landing", "latest", "progress"))
+    queries = []
+
+    def start():
+        queries.append(jobs.start_latest_status(spark, landing, out, progress, trigger={"availableNow": True}))
+        return queries[-1]
+
+    feed([spark.createDataFrame(part, S.TELEMETRY) for part in parts], landing, start)
+    assert [(r.seq, r.voltage) for r in jobs.read_latest_status(spark, out).collect()] == [(4, 3.9)]
+    capsys.readouterr()
+    queries[0].explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
