@@ -103,6 +103,9 @@ def rows_for_later_flags(df: DataFrame) -> DataFrame:
     four newest rows hold the reference of every later row, and also that of further copies of the last one.
     """
     one = F.lit(1)
+    # Spark keeps the newest rows of each device and task before it shuffles them; only those are searched for copies.
+    times = Window.partitionBy(DEVICE).orderBy(F.desc("ts"), F.desc("seq"))
+    df = df.withColumn("_rank", F.dense_rank().over(times)).filter(F.col("_rank") <= 4).drop("_rank")
     copies = df.groupBy(DEVICE, "seq", "ts", "voltage").agg(F.count(one).alias("_copies"))
     copies = copies.withColumn("_copy", F.explode(F.sequence(one, F.least("_copies", F.lit(2)).cast("int")))).drop("_copies")
     newest = Window.partitionBy(DEVICE).orderBy(F.desc("ts"), F.desc("seq"), "_copy")

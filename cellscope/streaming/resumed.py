@@ -39,14 +39,15 @@ def condition_batch(samples: DataFrame, kept: DataFrame | None) -> tuple[DataFra
     rows = samples.withColumn("_new", F.lit(True))
     if kept is not None:
         rows = rows.unionByName(kept, allowMissingColumns=True)
-    done = sensors.condition(rows)
+    done = reuse(sensors.condition(rows))
     newest = Window.partitionBy(DEVICE).orderBy(F.desc("seq"))
     last = (
         done.select(*S.SENSOR.names, F.col("temperature").alias("known_temperature"), F.col("is_charging").alias("known_charging"))
-        .dropDuplicates([DEVICE, "seq"])
-        .withColumn("_rank", F.row_number().over(newest))
+        # Spark keeps a few rows per device and task before it shuffles them; only those are searched for copies.
+        .withColumn("_rank", F.dense_rank().over(newest))
         .filter(F.col("_rank") <= 2)
         .drop("_rank")
+        .dropDuplicates([DEVICE, "seq"])
     )
     return done.filter("_new").select(*sensors.CONDITIONED_COLUMNS), last
 

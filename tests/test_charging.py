@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from cellscope.operators.charging import charging_flag
+from cellscope.operators.charging import charging_flag, rows_for_later_flags
 from cellscope.sources import tables
 
 from helpers import at
@@ -44,3 +44,13 @@ def test_matches_brute_force_with_small_chunks(spark, small):
     df = tables.readings(spark, small).select("device_id", "seq", "ts", "voltage")
     got = sorted((r.device_id, r.seq, r.is_charging) for r in charging_flag(df, seq_chunk_size=300).collect())
     assert got == brute(df.toPandas())
+
+
+def test_only_the_newest_rows_are_searched_for_copies(spark, capsys):
+    rows = spark.range(3000).selectExpr("id % 2 as device_id", "id div 6 as seq", "timestamp_seconds(id div 6) as ts", "id div 6 / 100D as voltage")
+    kept = rows_for_later_flags(rows)
+    assert sorted((r.device_id, r.seq) for r in kept.collect()) == [(d, s) for d in (0, 1) for s in (498, 498, 499, 499)]
+    capsys.readouterr()
+    kept.explain()
+    limits = [line for line in capsys.readouterr().out.splitlines() if "WindowGroupLimit" in line]
+    assert "dense_rank" in limits[-1] and "Partial" in limits[-1]
