payload_round_trip: read each upload's values with one cast

Symptom: payload_round_trip spends most of its CPU time on parsing uploads, and more per row when many tasks run at once.
Evidence: A profile showed 77% of samples in lambda functions that Spark evaluates without compiling them, and 46% in variant_get, called over ten times per body.
Fix: One cast takes all needed values out of the parsed body, and plain projections, which Spark compiles, replace the lambdas.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3302 -> 2664 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 272 -> 226 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 18578 -> 14764 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.87 GB, longest task 284 -> 221 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 3268 -> 2576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 271 -> 208 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -37,46 +37,23 @@ ISO_8601 = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d
 WITHOUT_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:?\d{2})?$"
 LEADING_NUMBER = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)"
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+# The columns read from a body, and their keys in it.
+KEYS = {"ts": "timestamp", "voltage": "voltage", "soc": "soc", "temperature": "temperature", "current_ma": "current"}
 # Largest time value a JavaScript Date accepts, in milliseconds.
 MAX_EPOCH_MS = 8.64e15
 
 
-def _bound(value: Column, fn) -> Column:
-    """Evaluate ``value`` once per row and apply ``fn`` to it.
-
-    A one-element ``transform`` binds the value to a lambda variable, so an
-    expensive expression (parsing a JSON body) is computed once however often
-    ``fn`` refers to it, and however the optimizer moves the result around.
-    """
-    return F.element_at(F.transform(F.array(value), fn), 1)
-
-
-def _get(v: Column, path: str, kind: str) -> Column:
-    return F.call_function("try_variant_get", v, F.lit(path), F.lit(kind))
-
-
 def _kind(v: Column) -> Column:
     return F.call_function("schema_of_variant", v)
 
 
-def _with_kind(value: Column, fn) -> Column:
-    """Apply ``fn`` to a JSON value and to its type, each evaluated once per row."""
-    typed = F.struct(value.alias("v"), _kind(value).alias("kind"))
-    return _bound(typed, lambda t: fn(t["v"], t["kind"]))
-
-
 def _is_number(kind: Column) -> Column:
     return kind.rlike(NUMERIC_TYPE)
 
 
 def _number(v: Column, kind: Column) -> Column:
-    as_text = F.regexp_extract(_get(v, "$", "string"), LEADING_NUMBER, 1).try_cast("double")
-    return F.when(kind == "STRING", as_text).when(_is_number(kind), _get(v, "$", "double"))
-
-
-def parse_number(value: Column) -> Column:
-    """A JSON number as is; text by its leading decimal number; anything else NULL."""
-    return _with_kind(value, _number)
+    as_text = F.regexp_extract(v.try_cast("string"), LEADING_NUMBER, 1).try_cast("double")
+    return F.when(kind == "STRING", as_text).when(_is_number(kind), v.try_cast("double"))
 
 
 def _falsy(v: Column, kind: Column) -> Column:
@@ -84,16 +61,16 @@ def _falsy(v: Column, kind: Column) -> Column:
     return (
         v.isNull()
         | (kind == "VOID")
-        | ((kind == "BOOLEAN") & (_get(v, "$", "string") == "false"))
-        | ((kind == "STRING") & (_get(v, "$", "string") == ""))
-        | (_is_number(kind) & (_get(v, "$", "double") == 0))
+        | ((kind == "BOOLEAN") & (v.try_cast("string") == "false"))
+        | ((kind == "STRING") & (v.try_cast("string") == ""))
+        | (_is_number(kind) & (v.try_cast("double") == 0))
     )
 
 
 def _timestamp(v: Column, kind: Column) -> Column:
     """ISO-8601 text (no offset means UTC) or epoch milliseconds; NULL otherwise."""
-    text = _get(v, "$", "string")
-    millis = _get(v, "$", "double")
+    text = v.try_cast("string")
+    millis = v.try_cast("double")
     # Spark reads times with seconds only.
     full = F.regexp_replace(text, WITHOUT_SECONDS, "$1:00$2")
     from_text = F.when(text.rlike(ISO_8601), F.trim(full).try_cast("timestamp"))
@@ -101,52 +78,42 @@ def _timestamp(v: Column, kind: Column) -> Column:
     return F.when(kind == "STRING", from_text).when(_is_number(kind), from_millis)
 
 
-def _parse_object(v: Column, body: Column) -> Column:
-    """All parsed fields of one body, with the reject reason, as one struct."""
-    ts_v = _get(v, "$.timestamp", "variant")
-    temp_v = _get(v, "$.temperature", "variant")
-
-    def with_ts(ts_fields):
-        reason = (
-            F.when(body.isNull(), F.lit(MISSING_BODY))
-            .when(v.isNull(), F.lit(MALFORMED))
-            .when(
-                ts_fields["falsy"] | _get(v, "$.voltage", "variant").isNull() | _get(v, "$.soc", "variant").isNull(),
-                F.lit(MISSING_FIELDS),
-            )
-            .when(ts_fields["ts"].isNull(), F.lit(INVALID_TS))
-        )
-        return F.struct(
-            reason.alias("reject_reason"),
-            ts_fields["ts"].alias("ts"),
-            parse_number(_get(v, "$.voltage", "variant")).alias("voltage"),
-            parse_number(_get(v, "$.soc", "variant")).alias("soc"),
-            _with_kind(temp_v, lambda t, kind: F.when(~_falsy(t, kind), _number(t, kind))).alias("temperature"),
-            parse_number(_get(v, "$.current", "variant")).alias("current_ma"),
-        )
-
-    ts_fields = _with_kind(ts_v, lambda t, kind: F.struct(_falsy(t, kind).alias("falsy"), _timestamp(t, kind).alias("ts")))
-    return _bound(ts_fields, with_ts)
-
-
-def parse_payloads(df: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` (NULL when accepted) and the normalised columns."""
+def _with_fields(df: DataFrame) -> DataFrame:
+    """Add ``_fields``: the body's values under ``KEYS``, NULL unless the whole body is one JSON object."""
     body = F.col("body")
     shaped = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
     # The parser ignores what follows a value. So the body is read as the first of two array elements, of which the second
-    # is the body's own hash: text after the object either breaks the syntax, adds an element or takes the hash's place.
+    # holds the body's own hash: text after the object either breaks the syntax, adds an element or takes the hash's place.
     mark = F.xxhash64(body)
-    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = _bound(
-        F.when(shaped, wrapped),
-        lambda w: F.when(
-            (F.size(_get(w, "$", "array<variant>")) == 2) & (_get(w, "$[1]", "bigint") == mark), _get(w, "$[0]", "variant")
-        ),
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"mark":'), mark.cast("string"), F.lit("}]"))
+    # One cast takes all values out, where each ``variant_get`` would search the body again.
+    fields = ", ".join(f"{key}: variant" for key in KEYS.values())
+    read = F.call_function("try_parse_json", wrapped).try_cast(f"array<struct<{fields}, mark: bigint>>")
+    whole = (F.size("_read") == 2) & (F.col("_read")[1]["mark"] == mark)
+    return df.withColumn("_read", F.when(shaped, read)).withColumn("_fields", F.when(whole, F.col("_read")[0])).drop("_read")
+
+
+def parse_payloads(df: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` (NULL when accepted) and the normalised columns.
+
+    Each projection names what the next one reads more than once, so that it is computed once per row.
+    """
+    kept = [c for c in df.columns if c not in ("reject_reason", *KEYS)]
+    value = {name: F.col(f"_fields.{key}") for name, key in KEYS.items()}
+    kind = {name: F.col(f"_{name}_kind") for name in KEYS}
+    typed = _with_fields(df.select(*kept)).withColumns({f"_{name}_kind": _kind(v) for name, v in value.items()})
+    timed = typed.withColumn("_ts", _timestamp(value["ts"], kind["ts"]))
+    reason = (
+        F.when(F.col("body").isNull(), F.lit(MISSING_BODY))
+        .when(F.col("_fields").isNull(), F.lit(MALFORMED))
+        .when(_falsy(value["ts"], kind["ts"]) | value["voltage"].isNull() | value["soc"].isNull(), F.lit(MISSING_FIELDS))
+        .when(F.col("_ts").isNull(), F.lit(INVALID_TS))
     )
-    parsed = _bound(whole, lambda v: _parse_object(v, body))
+    number = {name: _number(value[name], kind[name]) for name in KEYS if name != "ts"}
+    number["temperature"] = F.when(~_falsy(value["temperature"], kind["temperature"]), number["temperature"])
+    parsed = F.struct(reason.alias("reject_reason"), F.col("_ts").alias("ts"), *[n.alias(name) for name, n in number.items()])
     # A filter on these columns can't move below ``inline``, where it would parse each body again.
-    fields = ["reject_reason", "ts", "voltage", "soc", "temperature", "current_ma"]
-    return df.select(*[c for c in df.columns if c not in fields], F.inline(F.array(parsed)))
+    return timed.select(*kept, F.inline(F.array(parsed)))
 
 
 def split_payloads(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -85,7 +85,13 @@ def test_times_without_seconds(spark, time):
 
 
 # Deliberately corrupted bodies: text after the object that would fit whatever the parser puts around it.
-@pytest.mark.parametrize("junk", ['{"a":1},"__body":%s', "{},%s", "%s,{}", "{}],[%s", '%s,1],{}', '%s,1,"__end":{}', "%s %s"])
+@pytest.mark.parametrize(
+    "junk",
+    [
+        '{"a":1},"__body":%s', "{},%s", "%s,{}", "{}],[%s", '%s,1],{}', '%s,1,"__end":{}', "%s %s",
+        '%s,{"mark":1}', '%s,{"mark":1}],{}', '%s,{"mark":1,"a":{}',
+    ],
+)
 def test_text_after_the_object(spark, junk):
     assert parse_one(spark, junk.replace("%s", GOOD)).reject_reason == "Malformed JSON"
 
@@ -94,3 +100,31 @@ def test_a_filter_does_not_parse_again(spark):
     uploads = spark.range(3).selectExpr("id as device_id", "id as seq", "now() as received_at", "concat('{', id, '}') as body")
     for part in I.split_payloads(uploads):
         assert part._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+
+
+def test_bodies_are_read_in_compiled_code(spark):
+    uploads = spark.range(3).selectExpr("id as device_id", "id as seq", "now() as received_at", "concat('{', id, '}') as body")
+    plan = I.parse_payloads(uploads)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "lambda" not in plan and "variant_get" not in plan
+
+
+@pytest.mark.parametrize(
+    "value,number",
+    [
+        ("true", None), ('{"a":1}', None), ("[1]", None), ('"NaN"', None), ('"1d"', 1.0), ('" 3.9V"', 3.9), ("1e999", float("inf")),
+        ("12345678901234567890", 12345678901234567890.0), ('"0x1p3"', 0.0),
+    ],
+)
+def test_odd_numbers(spark, value, number):
+    row = parse_one(spark, f'{{"timestamp":"2025-03-01T12:00:00Z","voltage":{value},"soc":{value},"mark":"x","current":{value}}}')
+    assert (row.reject_reason, row.voltage, row.soc, row.current_ma) == (None, number, number, number)
+
+
+def test_uploads_with_nulls_and_copies_are_kept(spark):
+    rows = [(None, None, None, GOOD), (1, 1, None, GOOD), (1, 1, None, GOOD), (None, 2, None, None), (2, None, None, "")]
+    parsed = I.parse_payloads(spark.createDataFrame(rows, "device_id long, seq long, received_at timestamp, body string"))
+    found = [(r.device_id, r.seq, r.reject_reason, r.voltage) for r in parsed.collect()]
+    assert sorted(found, key=str) == sorted(
+        [(None, None, None, 3.85), (1, 1, None, 3.85), (1, 1, None, 3.85), (None, 2, "Missing body", None), (2, None, "Malformed JSON", None)],
+        key=str,
+    )
