ingest_reject_summary: convert numbers only where they are needed

Symptom: ingest_reject_summary converts voltage, SoC, temperature and current of every upload, though it only counts the refused ones by reason.
Evidence: The plan computed all numbers below the filter on the reject reason, inside the expression that keeps a body from being parsed twice.
Fix: That expression now passes on the reason, the time and the raw values. The numbers are converted after the filter, and only if a job asks for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 459 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 91 -> 37 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5252 -> 1886 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 209 -> 78 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1029 -> 516 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 82 -> 44 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -101,7 +101,7 @@ def parse_payloads(df: DataFrame) -> DataFrame:
     kept = [c for c in df.columns if c not in ("reject_reason", *KEYS)]
     value = {name: F.col(f"_fields.{key}") for name, key in KEYS.items()}
     kind = {name: F.col(f"_{name}_kind") for name in KEYS}
-    typed = _with_fields(df.select(*kept)).withColumns({f"_{name}_kind": _kind(v) for name, v in value.items()})
+    typed = _with_fields(df.select(*kept)).withColumn("_ts_kind", _kind(value["ts"]))
     timed = typed.withColumn("_ts", _timestamp(value["ts"], kind["ts"]))
     reason = (
         F.when(F.col("body").isNull(), F.lit(MISSING_BODY))
@@ -109,11 +109,14 @@ def parse_payloads(df: DataFrame) -> DataFrame:
         .when(_falsy(value["ts"], kind["ts"]) | value["voltage"].isNull() | value["soc"].isNull(), F.lit(MISSING_FIELDS))
         .when(F.col("_ts").isNull(), F.lit(INVALID_TS))
     )
-    number = {name: _number(value[name], kind[name]) for name in KEYS if name != "ts"}
+    # A filter on these columns can't move below ``inline``, where it would parse each body again. The numbers are converted
+    # above it: only in rows that pass the filter, and only those that are asked for.
+    judged = F.struct(reason.alias("reject_reason"), F.col("_ts").alias("ts"), "_fields")
+    numbers = [name for name in KEYS if name != "ts"]
+    found = timed.select(*kept, F.inline(F.array(judged))).withColumns({f"_{name}_kind": _kind(value[name]) for name in numbers})
+    number = {name: _number(value[name], kind[name]) for name in numbers}
     number["temperature"] = F.when(~_falsy(value["temperature"], kind["temperature"]), number["temperature"])
-    parsed = F.struct(reason.alias("reject_reason"), F.col("_ts").alias("ts"), *[n.alias(name) for name, n in number.items()])
-    # A filter on these columns can't move below ``inline``, where it would parse each body again.
-    return timed.select(*kept, F.inline(F.array(parsed)))
+    return found.select(*kept, "reject_reason", "ts", *[n.alias(name) for name, n in number.items()])
 
 
 def split_payloads(df: DataFrame) -> tuple[DataFrame, DataFrame]:

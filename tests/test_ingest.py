@@ -108,6 +108,13 @@ def test_bodies_are_read_in_compiled_code(spark):
     assert "lambda" not in plan and "variant_get" not in plan
 
 
+def test_refused_uploads_need_no_numbers(spark):
+    uploads = spark.range(3).selectExpr("id as device_id", "id as seq", "now() as received_at", "concat('{', id, '}') as body")
+    rejected = I.split_payloads(uploads)[1]
+    # The type of the time is looked up, that of the numbers is not.
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().lower().count("schemaofvariant(") == 1
+
+
 @pytest.mark.parametrize(
     "value,number",
     [
